@@ -375,3 +375,33 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = incremental.plan_refresh(_warehouse(spark, data_dir), incremental.empty_mart(spark),
                                        incremental.empty_log(spark), out)
     return checks.constraint_check(refresh.new_mart(), MART_NOT_NULL, "id")
+
+
+# --- streams ------------------------------------------------------------------------------------
+
+def stream_conformed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four feeds' order tables as streams, conformed and de-duplicated across batches."""
+    from martforge.streaming import pipelines
+
+    return pipelines.stream_conformed_orders(spark, data_dir, new_work_dir(spark, "stream-conformed"))
+
+
+def stream_fact_upsert(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
+    """Keyed extract orders as a stream, upserted into the order fact batch by batch."""
+    from martforge.streaming import pipelines
+
+    return pipelines.stream_fact_upsert(spark, data_dir, new_work_dir(spark, "stream-facts"), ts)
+
+
+def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts as a stream, keeping the mart current batch by batch."""
+    from martforge.streaming import pipelines
+
+    return pipelines.stream_mart_refresh(spark, data_dir, new_work_dir(spark, "stream-mart"))
+
+
+def stream_monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of facts per reporting month and status, from the fact table as a stream."""
+    from martforge.streaming import pipelines
+
+    return pipelines.stream_monthly_status_counts(spark, data_dir, new_work_dir(spark, "stream-status"))

@@ -58,6 +58,12 @@ def read_mark(log: DataFrame) -> datetime:
     return high_water_read(log).first()["mark"]
 
 
+def facts_after_mark(f_order: DataFrame, log: DataFrame) -> DataFrame:
+    """Facts whose own stamp is strictly after the log's mark, compared as one literal so the
+    filter reaches the Parquet scan."""
+    return f_order.where(F.col("load_dttm") > mark_literal(read_mark(log)))
+
+
 def mark_literal(mark: datetime):
     return F.lit(mark).cast("timestamp_ntz")
 
@@ -94,6 +100,17 @@ def delta_extract(f_order: DataFrame, d_customer: DataFrame, d_product: DataFram
     )
 
 
+def new_customer_delta(delta: DataFrame, mart: DataFrame) -> DataFrame:
+    """Delta rows of customers with no mart row yet (an anti join on the customer)."""
+    return delta.join(mart.select("customer_id"), "customer_id", "left_anti")
+
+
+def known_customer_history(star: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every star fact of the given already-reported customers, each fact once (a semi join)."""
+    known = customers.where(~F.col("is_new")).select("customer_id")
+    return star.join(known, "customer_id", "left_semi")
+
+
 def affected_customers(touched: DataFrame, mart: DataFrame) -> DataFrame:
     """Customers owning a touched fact, with ``is_new`` (no mart row yet) and the newest stamp."""
     per_customer = touched.groupBy("customer_id").agg(F.max("last_touched").alias("last_touched"))
@@ -119,15 +136,23 @@ class Refresh:
     def new_mart(self) -> DataFrame:
         return self.mart.drop(ACTION)
 
+    def rows_for(self, is_new: bool) -> DataFrame:
+        """Recomputed rows of customers new to the mart (True) or already in it (False)."""
+        which = self.customers.where(F.col("is_new") == is_new).select("customer_id")
+        return self.rows.join(which, "customer_id", "left_semi")
+
 
-def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str) -> Refresh:
+def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str,
+                 mark: datetime | None = None) -> Refresh:
     """Plan one refresh of ``mart`` against the warehouse ``tables``.
 
-    The affected customers are staged under ``work_dir``; everything else stays lazy.
+    The mark is read from ``log`` unless given. The affected customers are staged under
+    ``work_dir``; everything else stays lazy.
     """
     f_order, d_customer = tables["f_order"], tables["d_customer"]
     d_product, d_craftsman = tables["d_product"], tables["d_craftsman"]
-    mark = read_mark(log)
+    if mark is None:
+        mark = read_mark(log)
     touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark)
     customers = stage(affected_customers(touched, mart), work_dir, "affected_customers")
     rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
