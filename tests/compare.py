@@ -64,3 +64,12 @@ def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> str | None:
     lost = list((want - got).items())[:limit]
     return (f"{sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {lost}")
+
+
+def same_rows(left, right) -> bool:
+    """True when two DataFrames (or row lists) hold the same rows, in any order."""
+    def rows(x):
+        records = x.collect() if hasattr(x, "collect") else x
+        return Counter(tuple(norm(v) for v in r) for r in records)
+
+    return rows(left) == rows(right)

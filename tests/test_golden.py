@@ -6,6 +6,8 @@ completes order 3 and adds orders 6 and 7 (customer 3 is new).
 
 from __future__ import annotations
 
+from tests.compare import same_rows
+
 from martforge.plans import incremental
 from martforge.plans.report import customer_peak_month_report
 from martforge.sources.tables import read_warehouse
@@ -103,5 +105,5 @@ def test_refresh_with_empty_delta_changes_nothing(spark, scratch):
     w1 = _warehouse(spark, f"{scratch}/w1", BATCH1, CUSTOMERS)
     first = incremental.refresh_tables(spark, w1, None, f"{scratch}/run1").collect()
     again = incremental.refresh_tables(spark, w1, f"{scratch}/run1", f"{scratch}/run2").collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert same_rows(first, again)
     assert len(incremental.read_log(spark, f"{scratch}/run2").collect()) == 1

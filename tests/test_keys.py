@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tests.compare import same_rows
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -26,6 +28,6 @@ def test_ids_do_not_depend_on_layout(spark):
     existing = spark.createDataFrame([(41,)], "key_id long")
     one = assign_ids(base.coalesce(1), ["key"], "key_id", existing)
     many = assign_ids(base.repartition(13), ["key"], "key_id", existing)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    assert same_rows(one.collect(), many.collect())
     ids = [r["key_id"] for r in one.collect()]
     assert sorted(ids) == list(range(42, 542))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tests.compare import same_rows
+
 from pyspark.sql import functions as F
 
 from martforge.operators.upsert import ACTION, merge_upsert, pick_one_per_key, update_from
@@ -64,7 +66,7 @@ def test_replay_adds_nothing(spark):
     src = source(spark, [("Eve", "Elm 6", d("1994-01-01"), "eve@example.com")])
     once = merge_upsert(target, src, CUSTOMER.keys, CUSTOMER.updates, "customer_id", ts=TS).drop(ACTION)
     twice = merge_upsert(once, src, CUSTOMER.keys, CUSTOMER.updates, "customer_id", ts=TS).drop(ACTION)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert same_rows(once.collect(), twice.collect())
 
 
 def test_pick_one_per_key_prefers_highest_then_nulls_lowest(spark):
