@@ -173,6 +173,12 @@ def warehouse_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                                              second.d_customer)
 
 
+def warehouse_load_changes(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
+    """Rows the load inserts, updates and keeps in each warehouse table."""
+    loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))
+    return warehouse.load_changes(_warehouse(spark, data_dir), loadable, ts)
+
+
 # --- warehouse checks ------------------------------------------------------------------------
 
 def dim_natural_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,4 +64,6 @@ def catch_up(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str,
             incremental.refresh_tables(spark, visible, current, cycle_dir)
         current = cycle_dir
     final_log = incremental.read_log(spark, current)
-    return final_log.where(F.col("load_dttm") > F.lit(start_mark).cast("timestamp_ntz")).select("load_dttm")
+    appended = final_log.where(F.col("load_dttm") > F.lit(start_mark).cast("timestamp_ntz"))
+    # one row per cycle, so sorting the log is cheap
+    return appended.select("load_dttm").orderBy("load_dttm")

@@ -110,6 +110,32 @@ def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime) -> DataFrame
     return merged.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames(), ACTION)
 
 
+def load_changes(previous: dict[str, DataFrame], conformed: DataFrame, ts: datetime) -> DataFrame:
+    """Per warehouse table, how many rows one load inserts, updates and keeps.
+
+    The dimensions are upserted from ``conformed`` and the facts keyed against the upserted
+    dimensions, as :func:`warehouse_load` does, but nothing is written: the counts come from
+    the upserts' action labels, the after-image summary of one load.
+    """
+    upserted = {
+        dim.table: upsert_dimension(previous[dim.table], conformed, dim, ts) for dim in DIMENSIONS
+    }
+    plain = {name: df.drop(ACTION) for name, df in upserted.items()}
+    keyed = surrogate_lookup(conformed, plain["d_craftsman"], plain["d_product"], plain["d_customer"])
+    upserted["f_order"] = upsert_fact(previous["f_order"], keyed, ts)
+    parts = [
+        df.groupBy(ACTION).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), ACTION, "n")
+        for name, df in upserted.items()
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("table_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col(ACTION) == a, F.col("n"))), F.lit(0)).cast("bigint").alias(f"rows_{a}")
+          for a in ("insert", "update", "keep")]
+    )
+
+
 def facts_with_natural_keys(f_order: DataFrame, d_craftsman: DataFrame, d_product: DataFrame,
                             d_customer: DataFrame) -> DataFrame:
     """Each fact with its dimension rows' natural keys in place of the ids."""
