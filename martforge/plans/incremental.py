@@ -151,19 +151,37 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
     """
     f_order, d_customer = tables["f_order"], tables["d_customer"]
     d_product, d_craftsman = tables["d_product"], tables["d_craftsman"]
+    # the log holds one row per refresh: its mark and next id are two scalars of one pass
+    latest = log.agg(F.max("load_dttm").alias("mark"), F.max("id").alias("last_id")).first()
     if mark is None:
-        mark = read_mark(log)
+        mark = latest["mark"] or datetime.fromisoformat(EMPTY_LOG_MARK)
+    next_id = (latest["last_id"] or 0) + 1
     touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark)
     customers = stage(affected_customers(touched, mart), work_dir, "affected_customers")
-    rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
+    if customers.isEmpty():
+        # nothing touched since the mark: the mart stays as it is and no mark is logged
+        rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
+        return Refresh(mark, customers, rows, mart.withColumn(ACTION, F.lit("keep")), log.limit(0))
+    # staged once: the new-key anti join and the update join both read these rows
+    rows = stage(
+        customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers),
+        work_dir, "recomputed_rows",
+    )
     merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True)
-    # the log holds one row per refresh, so its next id is a scalar
-    next_id = (log.agg(F.max("id").alias("m")).first()["m"] or 0) + 1
     newest = customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
     log_rows = conform_to(newest.select(F.lit(next_id).cast("bigint").alias("id"), "load_dttm"), LOG_SCHEMA)
     return Refresh(mark, customers, rows, merged, log_rows)
 
 
+def mart_layout(mart: DataFrame) -> DataFrame:
+    """Range-partition the mart on (month, customer) before its month-partitioned write.
+
+    Each task then holds a contiguous slice of months, so it writes few files, and a large
+    month is split across several tasks instead of one.
+    """
+    return mart.repartitionByRange(F.col("report_period").asc_nulls_first(), F.col("customer_id"))
+
+
 def read_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The stored mart of ``folder``, or an empty one when none was written there."""
     path = table_path(folder, MART_TABLE)
@@ -189,7 +207,7 @@ def store_refresh(spark: SparkSession, refresh: Refresh, log: DataFrame, output_
     """
     staged = stage(refresh.new_mart(), f"{output_dir}/_stage", MART_TABLE)
     enforce(constraint_check(staged, MART_NOT_NULL, "id"), "customer_report_datamart")
-    write_table(staged, output_dir, MART_TABLE, partition_by=["report_period"])
+    write_table(mart_layout(staged), output_dir, MART_TABLE, partition_by=["report_period"])
     write_table(log.unionByName(refresh.log_rows), output_dir, LOG_TABLE)
     return read_mart(spark, output_dir)
 

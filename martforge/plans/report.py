@@ -26,6 +26,15 @@ from martforge.schemas import REPORT_SCHEMA
 from martforge.sources.tables import conform_to
 
 PERIOD_KEY = ["customer_id", "report_period"]
+#: Internal grouping key: the reporting month with NULL as an empty string, which no real
+#: month takes. Plain equality on it lets the joins reuse the aggregates' hash partitioning,
+#: which a NULL-safe join condition would not.
+_MONTH = "_month_key"
+_GROUP = ["customer_id", _MONTH]
+
+
+def _month_key(detail: DataFrame) -> DataFrame:
+    return detail.withColumn(_MONTH, F.coalesce(F.col("report_period"), F.lit("")))
 
 _STATUS_TARGETS = {
     "is_created": "count_order_created",
@@ -43,10 +52,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def monthly_aggregates(detail: DataFrame) -> DataFrame:
+def monthly_aggregates(detail: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
     """Raw per customer-month aggregates: price total and count, order count, median, flags."""
     flags = status_flag_columns()
-    return detail.groupBy(*PERIOD_KEY).agg(
+    return detail.groupBy(*group).agg(
         F.sum("product_price").alias("_money"),
         F.count("product_price").alias("_priced"),
         F.count("order_id").alias("count_order"),
@@ -55,10 +64,10 @@ def monthly_aggregates(detail: DataFrame) -> DataFrame:
     )
 
 
-def finish_measures(agg: DataFrame) -> DataFrame:
+def finish_measures(agg: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
     """Turn raw aggregates into the stored measures (exact rounding, stored types)."""
     return agg.select(
-        *PERIOD_KEY,
+        *group,
         F.col("_money").alias("customer_money"),
         platform_fee(F.col("_money")).alias("platform_money"),
         "count_order",
@@ -69,20 +78,18 @@ def finish_measures(agg: DataFrame) -> DataFrame:
     )
 
 
-def monthly_measures(detail: DataFrame) -> DataFrame:
-    return finish_measures(monthly_aggregates(detail))
+def monthly_measures(detail: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
+    return finish_measures(monthly_aggregates(detail, group), group)
 
 
-def category_counts(detail: DataFrame) -> DataFrame:
+def category_counts(detail: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
     """Orders per customer, month and product type (NULL type and month are groups)."""
-    return detail.groupBy("customer_id", "report_period", "product_type").agg(
-        F.count(F.lit(1)).alias("n_orders")
-    )
+    return detail.groupBy(*group, "product_type").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
-def top_category(categories: DataFrame) -> DataFrame:
+def top_category(categories: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
     """Most ordered type per customer-month; ties to the lowest type, a NULL type loses ties."""
-    return top_one(categories, PERIOD_KEY, "n_orders", "product_type", "top_product_category",
+    return top_one(categories, group, "n_orders", "product_type", "top_product_category",
                    nulls_lose=True)
 
 
@@ -104,16 +111,18 @@ def top_craftsman(counts: DataFrame) -> DataFrame:
 
 def report_with_top_count(detail: DataFrame, d_customer: DataFrame) -> DataFrame:
     """Report rows plus ``_top_n``, the order count of the month's favourite type."""
-    measures = monthly_measures(detail)
-    top_cat = top_category(category_counts(detail)).withColumnRenamed("n_orders", "_top_n")
+    keyed = _month_key(detail)
+    measures = monthly_measures(keyed, _GROUP)
+    top_cat = top_category(category_counts(keyed, _GROUP), _GROUP).withColumnRenamed("n_orders", "_top_n")
     top_craft = top_craftsman(craftsman_counts(detail)).select("customer_id", "top_craftsman_id")
     customers = d_customer.select(
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email"
     )
     joined = (
-        join_on(measures, top_cat, PERIOD_KEY)
+        measures.join(top_cat, _GROUP, "inner")
         .join(top_craft, "customer_id", "inner")
         .join(customers, "customer_id", "inner")
+        .withColumn("report_period", F.when(F.col(_MONTH) != "", F.col(_MONTH)))
     )
     return conform_to(joined, REPORT_SCHEMA, keep=("_top_n",))
 
@@ -132,7 +141,7 @@ def customer_monthly_report(f_order: DataFrame, d_customer: DataFrame, d_product
     """
     facts = f_order
     if customers is not None:
-        facts = facts.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        facts = facts.join(customers.select("customer_id"), "customer_id", "left_semi")
     return report_from_detail(report_detail(facts, d_product, d_craftsman), d_customer)
 
 

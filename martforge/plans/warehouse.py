@@ -42,9 +42,10 @@ def dimension_source(conformed: DataFrame, dim: Dimension) -> DataFrame:
 
     A key offered with several distinct attribute rows keeps one of them, the greatest by
     its attribute values, so a repeated load picks the same row (the conflicting keys are
-    listed by :func:`martforge.operators.checks.merge_key_conflicts`).
+    listed by :func:`martforge.operators.checks.merge_key_conflicts`). Picking the greatest
+    row also collapses repeats, so one aggregation does both.
     """
-    rows = conformed.select(*dim.attributes).distinct()
+    rows = conformed.select(*dim.attributes)
     for k in dim.keys:
         rows = rows.where(F.col(k).isNotNull())
     return pick_one_per_key(rows, dim.keys, dim.updates)
@@ -84,9 +85,9 @@ def surrogate_lookup(conformed: DataFrame, d_craftsman: DataFrame, d_product: Da
 
 
 def fact_source(keyed: DataFrame) -> DataFrame:
-    """One source row per fact key: identical rows collapse, then the highest source order id
-    wins (NULL lowest), then the greatest completion date and status."""
-    return pick_one_per_key(keyed.distinct(), FACT_KEY, ["source_order_id"])
+    """One source row per fact key: the highest source order id wins (NULL lowest), then the
+    greatest completion date and status; identical rows collapse in the same aggregation."""
+    return pick_one_per_key(keyed, FACT_KEY, ["source_order_id"])
 
 
 def fact_source_conflicts(keyed: DataFrame) -> DataFrame:
