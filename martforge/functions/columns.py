@@ -64,9 +64,19 @@ def any_newer(cols: list[str], bound: datetime | str | Column) -> Column:
     return reduce(lambda x, y: x | y, [F.col(c) > b for c in cols])
 
 
+def decimal_multiply(value: str | Column, rate: Decimal) -> Column:
+    """Exact product of a decimal column and a decimal rate (a float rate would give a double)."""
+    return (F.col(value) if isinstance(value, str) else value) * F.lit(rate)
+
+
 def platform_fee(spend: Column) -> Column:
     """Ten percent of a monthly spend, rounded once, half away from zero, to a whole number."""
-    return F.round(spend * F.lit(PLATFORM_RATE), 0).cast("bigint")
+    return F.round(decimal_multiply(spend, PLATFORM_RATE), 0).cast("bigint")
+
+
+def load_stamp(ts: datetime) -> Column:
+    """The run's load stamp as a constant, fixed once per run so every row of it agrees."""
+    return F.lit(ts).cast("timestamp_ntz")
 
 
 def exact_mean_2dp(total: Column, count: Column) -> Column:

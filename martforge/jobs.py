@@ -19,9 +19,11 @@ from martforge.operators.ranking import row_number_within, sorted_positions
 from martforge.operators.upsert import ACTION
 from martforge.plans import incremental, report, warehouse
 from martforge.plans import star
-from martforge.schemas import CUSTOMER, MART_NOT_NULL
+from martforge.schemas import (CUSTOMER, EMPTY_LOG_MARK, MART_NOT_NULL, ORDERS19, ORDERS19_COLUMNS,
+                               REPORT_SCHEMA)
 from martforge.session import new_work_dir, stamp
 from martforge.sources import feeds
+from martforge.sources import tables
 from martforge.sources.tables import read_extract, read_table, read_warehouse, stage
 
 #: Stamp of the load run the load jobs apply, and of its replay a day later.
@@ -104,6 +106,28 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.merge_key_conflicts(feeds.conformed_orders(read_extract(spark, data_dir)))
 
 
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four conformed feeds united with repeated rows removed (not staged)."""
+    return feeds.conformed_orders(read_extract(spark, data_dir))
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's conformed rows appended, one append per feed, to one landing table.
+
+    Appends go by column name and keep repeats, so the landed table is the four feeds
+    concatenated; it is read back with the order record's columns.
+    """
+    folder = new_work_dir(spark, "landing")
+    for frame in feeds.feeds(read_extract(spark, data_dir)).values():
+        tables.append_rows(frame.select(*ORDERS19_COLUMNS), folder, "landed_orders")
+    return tables.scan_table(spark, tables.table_path(folder, "landed_orders"), ORDERS19, "landed_orders")
+
+
+def load_stamp(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
+    """The conformed extract stamped with the run's fixed load stamp."""
+    return feeds.conformed_orders(read_extract(spark, data_dir)).withColumn("load_dttm", cols.load_stamp(ts))
+
+
 # --- warehouse load ------------------------------------------------------------------------
 
 def _dimension_upsert(spark: SparkSession, data_dir: str, table: str, touch: str = "always",
@@ -134,6 +158,15 @@ def dim_customer_upsert_changed_only(spark: SparkSession, data_dir: str) -> Data
     return _dimension_upsert(spark, data_dir, "d_customer", touch="changed")
 
 
+def merge_upsert(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
+    """Every row of the merged product dimension with what the merge did to it
+    (``insert``, ``update`` or ``keep``)."""
+    dim = {d.table: d for d in warehouse.DIMENSIONS}["d_product"]
+    conformed = feeds.conformed_orders(read_extract(spark, data_dir))
+    merged = warehouse.upsert_dimension(read_table(spark, data_dir, "d_product"), conformed, dim, ts)
+    return merged.withColumnRenamed(ACTION, "action")
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for customers new to the dimension, above every existing id."""
     conformed = feeds.conformed_orders(read_extract(spark, data_dir))
@@ -199,6 +232,63 @@ def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- star and per-fact columns -----------------------------------------------------------------
 
+def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order star materialised once in the run's shared folder and read back, so its
+    several readers share one computation and survive a lost executor."""
+    return stage(_star(spark, data_dir), new_work_dir(spark, "snapshot"), "order_star")
+
+
+def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact column plus its completion days and reporting month."""
+    return read_table(spark, data_dir, "f_order").select(
+        "*", cols.order_duration().alias("diff_order_date"), cols.report_period().alias("report_period")
+    )
+
+
+def filter_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts marked done whose completion date equals their creation date (same-day orders)."""
+    f = read_table(spark, data_dir, "f_order")
+    return f.where((F.col("order_status") == "done")
+                   & (F.col("order_completion_date") == F.col("order_created_date"))).select(
+        "order_id", "customer_id", "order_created_date")
+
+
+def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact, the done and not-done indicators: ``=`` and ``!=`` tests, NULL to the else."""
+    return read_table(spark, data_dir, "f_order").select(
+        "order_id", cols.status_flag("done").alias("is_done"), cols.not_done_flag().alias("is_not_done")
+    )
+
+
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with its customer's name and email (facts without a customer row drop)."""
+    f = read_table(spark, data_dir, "f_order").select("order_id", "customer_id")
+    c = read_table(spark, data_dir, "d_customer").select("customer_id", "customer_name", "customer_email")
+    return f.join(c, "customer_id", "inner").select("order_id", "customer_id", "customer_name", "customer_email")
+
+
+def decimal_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per star fact, the platform's exact decimal share of the product price."""
+    detail = _detail(spark, data_dir)
+    return detail.select("order_id", "product_price",
+                         cols.decimal_multiply("product_price", cols.PLATFORM_RATE).alias("platform_share"))
+
+
+def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer row, the latest stamp of their facts, or the empty-log mark without facts.
+
+    Facts are reduced to one row per customer before the join, so the join is one row per
+    customer on both sides.
+    """
+    latest = read_table(spark, data_dir, "f_order").groupBy("customer_id").agg(
+        F.max("load_dttm").alias("last_order_load"))
+    customers = read_table(spark, data_dir, "d_customer").select("customer_id")
+    return customers.join(latest, "customer_id", "left").select(
+        "customer_id",
+        cols.coalesce_default("last_order_load", stamp(EMPTY_LOG_MARK)).cast("timestamp_ntz").alias("last_order_load"),
+    )
+
+
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with its customer, product and craftsman rows."""
     return _star(spark, data_dir)
@@ -244,14 +334,14 @@ def filter_null_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest load stamp per warehouse table and overall; one row even for empty tables."""
     w = _warehouse(spark, data_dir)
-    tables = ("f_order", "d_customer", "d_product", "d_craftsman")
+    names = ("f_order", "d_customer", "d_product", "d_craftsman")
     # one single-row aggregate per table, stacked and folded into one row
     stacked = None
-    for t in tables:
+    for t in names:
         part = w[t].agg(F.max("load_dttm").alias("m")).select(F.lit(t).alias("t"), "m")
         stacked = part if stacked is None else stacked.unionByName(part)
-    one = stacked.agg(*[F.max(F.when(F.col("t") == t, F.col("m"))).alias(f"{t}_max") for t in tables])
-    return one.withColumn("overall_max", cols.greatest_stamp(*[f"{t}_max" for t in tables]))
+    one = stacked.agg(*[F.max(F.when(F.col("t") == t, F.col("m"))).alias(f"{t}_max") for t in names])
+    return one.withColumn("overall_max", cols.greatest_stamp(*[f"{t}_max" for t in names]))
 
 
 # --- report pieces ---------------------------------------------------------------------------
@@ -308,6 +398,38 @@ def craftsman_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.craftsman_counts(_detail(spark, data_dir))
 
 
+def join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product type's orders beside the month's total orders, joined on customer and month.
+
+    Plain equality on both keys: rows with a NULL reporting month match nothing and drop.
+    """
+    totals = _measures(spark, data_dir).select(*report.PERIOD_KEY, "count_order")
+    return category_counts(spark, data_dir).join(totals, report.PERIOD_KEY, "inner")
+
+
+def shared_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly order counts and the all-time favourite craftsman, two branches over one
+    shared report detail."""
+    detail = _detail(spark, data_dir)
+    monthly = detail.groupBy(*report.PERIOD_KEY).agg(F.count("order_id").alias("count_order"))
+    favourite = report.top_craftsman(report.craftsman_counts(detail)).select("customer_id", "top_craftsman_id")
+    return monthly.join(favourite, "customer_id", "inner")
+
+
+def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures, favourite type and favourite craftsman joined per customer and month."""
+    return report.measures_and_favourites(_detail(spark, data_dir)).select(
+        *report.PERIOD_KEY, "count_order", "customer_money", "top_product_category", "top_craftsman_id")
+
+
+def store_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly measures cast to their stored types (decimal scales, whole-number fee)."""
+    stored = {f.name: f.dataType for f in REPORT_SCHEMA.fields}
+    measures = ["customer_money", "platform_money", "avg_price_order", "median_time_order_completed"]
+    return _measures(spark, data_dir).select(
+        *report.PERIOD_KEY, *[F.col(c).cast(stored[c]).alias(c) for c in measures])
+
+
 def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer-month's product types numbered by order count, ties by type."""
     return row_number_within(
@@ -375,6 +497,12 @@ def mart_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_tables(spark, _warehouse(spark, data_dir), None, out)
 
 
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report stored as a typed table with column descriptions and read back."""
+    rows = customer_monthly_report(spark, data_dir)
+    return tables.replace_table(rows, REPORT_SCHEMA, new_work_dir(spark, "report-table"), "customer_report")
+
+
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and primary-key violations in the rows a full build would store."""
     out = new_work_dir(spark, "check")

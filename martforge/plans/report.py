@@ -109,18 +109,30 @@ def top_craftsman(counts: DataFrame) -> DataFrame:
                    nulls_lose=False)
 
 
-def report_with_top_count(detail: DataFrame, d_customer: DataFrame) -> DataFrame:
-    """Report rows plus ``_top_n``, the order count of the month's favourite type."""
+def _measures_and_favourites(detail: DataFrame) -> DataFrame:
+    """Measures, favourite type (with its count ``_top_n``) and favourite craftsman per
+    customer and internal month key, each cut to one row per key before the joins."""
     keyed = _month_key(detail)
     measures = monthly_measures(keyed, _GROUP)
     top_cat = top_category(category_counts(keyed, _GROUP), _GROUP).withColumnRenamed("n_orders", "_top_n")
     top_craft = top_craftsman(craftsman_counts(detail)).select("customer_id", "top_craftsman_id")
+    return measures.join(top_cat, _GROUP, "inner").join(top_craft, "customer_id", "inner")
+
+
+def measures_and_favourites(detail: DataFrame) -> DataFrame:
+    """Per customer and month: the measures, the month's favourite type and the customer's
+    all-time favourite craftsman, without customer attributes."""
+    joined = _measures_and_favourites(detail)
+    return joined.withColumn("report_period", F.when(F.col(_MONTH) != "", F.col(_MONTH))).drop(_MONTH, "_top_n")
+
+
+def report_with_top_count(detail: DataFrame, d_customer: DataFrame) -> DataFrame:
+    """Report rows plus ``_top_n``, the order count of the month's favourite type."""
     customers = d_customer.select(
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email"
     )
     joined = (
-        measures.join(top_cat, _GROUP, "inner")
-        .join(top_craft, "customer_id", "inner")
+        _measures_and_favourites(detail)
         .join(customers, "customer_id", "inner")
         .withColumn("report_period", F.when(F.col(_MONTH) != "", F.col(_MONTH)))
     )

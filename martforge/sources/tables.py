@@ -98,6 +98,18 @@ def append_rows(df: DataFrame, folder: str, name: str) -> str:
     return write_table(df, folder, name, mode="append")
 
 
+def replace_table(df: DataFrame, schema: StructType, folder: str, name: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the typed table ``<folder>/<name>.parquet``, replacing any earlier copy.
+
+    Columns are cast to ``schema`` and carry its descriptions, which the Parquet footer keeps;
+    the stored table is read back with the declared schema. ``folder`` must not be a folder
+    the plan of ``df`` reads from.
+    """
+    path = write_table(conform_to(df, schema), folder, name, partition_by=partition_by)
+    return scan_table(df.sparkSession, path, schema, name)
+
+
 def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Materialise ``df`` once for several readers, replacing any earlier staged copy.
 
