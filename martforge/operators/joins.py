@@ -1,0 +1,28 @@
+"""Joins whose broadcast side is bounded by a count, never by an assumption.
+
+A side is broadcast only after counting it proves it holds at most ``max_rows`` rows; beyond
+that bound the join is left to Spark's own selection (sort-merge with adaptive skew splitting).
+Use it for sides that are usually small but can grow with the data, such as the dimension rows
+changed since the last refresh: a full extract restamps every matched row, so that set can be as
+large as the dimension itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a side may have to be broadcast. The sides this is used for carry an id and
+#: a stamp (about 16 bytes a row), so the bound keeps a broadcast near tens of megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_bounded(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``left.join(right, on, how)``, broadcasting ``right`` when it has at most ``max_rows`` rows.
+
+    Counting runs ``right`` once more, so ``right`` should be cheap to recompute (a filtered,
+    pruned scan) or staged.
+    """
+    small = right.count() <= max_rows
+    return left.join(F.broadcast(right) if small else right, on, how)

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import any_newer, greatest_stamp, order_duration, report_period
 from martforge.operators.checks import constraint_check, enforce
+from martforge.operators.joins import join_bounded
 from martforge.operators.upsert import ACTION, upsert_rows
 from martforge.plans.report import customer_monthly_report
 from martforge.plans.star import STAMP_COLUMNS, join_star
@@ -68,16 +70,54 @@ def mark_literal(mark: datetime):
     return F.lit(mark).cast("timestamp_ntz")
 
 
+def _fresh_ids(dim: DataFrame, id_col: str, mark: datetime, stamp_name: str) -> DataFrame:
+    """Ids of dimension rows stamped after ``mark``, with their newest stamp (one row per id).
+
+    The stamp filter reaches the Parquet scan; the aggregate folds repeated ids map-side.
+    """
+    return (
+        dim.where(F.col("load_dttm") > mark_literal(mark))
+        .groupBy(id_col)
+        .agg(F.max("load_dttm").alias(stamp_name))
+    )
+
+
 def touched_facts(f_order: DataFrame, d_customer: DataFrame, d_product: DataFrame,
                   d_craftsman: DataFrame, mark: datetime) -> DataFrame:
     """Star facts whose own or any dimension row's stamp is strictly after ``mark``.
 
-    Columns: order and dimension ids plus ``last_touched``, the greatest of the four stamps.
+    Columns: order and dimension ids plus ``last_touched``, the greatest of the four stamps;
+    one row per fact.
+
+    The full star is never joined. Each dimension is filtered on its own stamp, so only the
+    rows changed since the mark are read past the scan, and those small id sets are attached
+    to the fact's id columns by left joins that broadcast a set only when counting it proves it
+    small. Facts with no change are dropped before the dimension ids are checked, so only the
+    candidates meet the star's rule that all three dimension rows exist. A candidate's newest
+    stamp is the greatest of its own and its fresh rows' stamps: every other row of its star is
+    at or before the mark, below at least one of those.
     """
-    star = join_star(f_order, d_customer, d_product, d_craftsman)
-    return star.where(any_newer(STAMP_COLUMNS, mark_literal(mark))).select(
+    ids = {"customer_id": d_customer, "product_id": d_product, "craftsman_id": d_craftsman}
+    facts = f_order.select(
+        "order_id", "customer_id", "product_id", "craftsman_id",
+        F.col("load_dttm").alias("order_load_dttm"),
+    )
+    fresh_cols = []
+    for id_col, dim in ids.items():
+        name = f"_fresh_{id_col}"
+        facts = join_bounded(facts, _fresh_ids(dim, id_col, mark, name), id_col, "left")
+        fresh_cols.append(name)
+    changed = reduce(
+        lambda a, b: a | b,
+        [F.col(c).isNotNull() for c in fresh_cols],
+        F.col("order_load_dttm") > mark_literal(mark),
+    )
+    candidates = facts.where(changed)
+    for id_col, dim in ids.items():
+        candidates = candidates.join(dim.select(id_col), id_col, "left_semi")
+    return candidates.select(
         "order_id", "customer_id", "product_id", "craftsman_id",
-        greatest_stamp(*STAMP_COLUMNS).alias("last_touched"),
+        greatest_stamp("order_load_dttm", *fresh_cols).alias("last_touched"),
     )
 
 

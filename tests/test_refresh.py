@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from tests.compare import same_rows
-
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import incremental, run
 from martforge.plans.report import customer_monthly_report
 from martforge.schemas import REPORT_COLUMNS
 from martforge.sources.tables import read_warehouse
+from tests.compare import same_rows
 
 
 def test_refresh_after_partial_build_equals_rebuild(spark, data_root, scratch):
@@ -43,3 +43,20 @@ def test_catch_up_logs_each_run_and_ends_at_the_full_report(spark, data_root, sc
     # resuming finds every cycle logged and changes nothing
     again = [r["load_dttm"] for r in run.catch_up(spark, w, f"{scratch}/start", f"{scratch}/cycles").collect()]
     assert sorted(again) == sorted(logged)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_change_detection_matches_the_star_filter(spark, data_root, folder):
+    from martforge.functions.columns import any_newer, greatest_stamp
+    from martforge.plans.star import STAMP_COLUMNS, join_star
+
+    w = read_warehouse(spark, f"{data_root}/{folder}")
+    mark = datetime(2025, 6, 1)
+    touched = incremental.touched_facts(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"], mark)
+    star = join_star(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"])
+    brute = star.where(any_newer(STAMP_COLUMNS, mark)).withColumn("last_touched", greatest_stamp(*STAMP_COLUMNS))
+    per_fact = ["order_id", "customer_id", "product_id", "craftsman_id"]
+    got = touched.groupBy(*per_fact).agg(F.max("last_touched").alias("t"))
+    want = brute.groupBy(*per_fact).agg(F.max("last_touched").alias("t"))
+    assert same_rows(got, want)
+    assert want.count() > 0
