@@ -44,7 +44,8 @@ def pick_one_per_key(source: DataFrame, keys: list[str], prefer: list[str]) -> D
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
                  id_col: str, ts: datetime | None = None, stamp_col: str | None = "load_dttm",
-                 touch: str = "always", null_safe: bool = False) -> DataFrame:
+                 touch: str = "always", null_safe: bool = False,
+                 broadcast_max_rows: int | None = None) -> DataFrame:
     """Type-1 merge of ``source`` (one row per key) into ``target``.
 
     * matched target rows take every ``update_cols`` value from the source, NULL included,
@@ -57,7 +58,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     Keys compare with ``=`` (a NULL key never matches) unless ``null_safe``. Several target
     rows sharing a key are all updated. New keys come from an anti join against the
     target's key columns alone; the rows themselves pass through one left join, so the wide
-    target is shuffled once.
+    target is shuffled once. With ``broadcast_max_rows``, a source that a count shows to be
+    within that many rows is broadcast to the target instead, so a small batch does not
+    shuffle the target at all; pass it only for a staged source, which counts cheaply.
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
@@ -79,7 +82,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     inserted = assign_ids(inserted, keys, id_col, existing=target).select(*columns)
 
     # matched and untouched target rows: a left join, which never multiplies target rows
-    joined = target.join(src, _key_condition(target, src, keys, null_safe), "left")
+    small = broadcast_max_rows is not None and source.count() <= broadcast_max_rows
+    joined = target.join(F.broadcast(src) if small else src,
+                         _key_condition(target, src, keys, null_safe), "left")
     matched = F.col(_IN_S).isNotNull()
     changed = reduce(
         lambda a, b: a | b,
@@ -117,7 +122,7 @@ def update_from(target: DataFrame, updates: DataFrame, keys: list[str], cols: li
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str,
-                null_safe: bool = True) -> DataFrame:
+                null_safe: bool = True, broadcast_max_rows: int | None = None) -> DataFrame:
     """Insert-or-overwrite whole rows by key: matched rows keep their id and take every other
     column of the new row; new keys get new ids; other target rows stay.
 
@@ -126,7 +131,7 @@ def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str
     """
     cols = [c for c in rows.columns if c not in keys]
     return merge_upsert(target, rows, keys, cols, id_col, ts=None, stamp_col=None,
-                        touch="always", null_safe=null_safe)
+                        touch="always", null_safe=null_safe, broadcast_max_rows=broadcast_max_rows)
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import exact_mean_2dp, platform_fee, status_flag_columns
+from martforge.operators.joins import join_bounded
 from martforge.operators.ranking import first_row_per_group, top_one
 from martforge.plans.star import report_detail
 from martforge.schemas import REPORT_SCHEMA
@@ -148,12 +149,13 @@ def customer_monthly_report(f_order: DataFrame, d_customer: DataFrame, d_product
                             d_craftsman: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """One report row per customer and month over the order star.
 
-    ``customers`` (a frame with ``customer_id``) restricts the report to those customers;
-    their rows are computed from all of their facts.
+    ``customers`` (a frame with ``customer_id``, best staged) restricts the report to those
+    customers; their rows are computed from all of their facts. The customer set is broadcast
+    when a count bounds it, so a small refresh reads the fact without shuffling it.
     """
     facts = f_order
     if customers is not None:
-        facts = facts.join(customers.select("customer_id"), "customer_id", "left_semi")
+        facts = join_bounded(facts, customers.select("customer_id"), "customer_id", "left_semi")
     return report_from_detail(report_detail(facts, d_product, d_craftsman), d_customer)
 
 
