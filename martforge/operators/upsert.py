@@ -67,9 +67,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     columns = target.columns
     src = source.select(*[F.col(c).alias(_SRC + c) for c in keys + update_cols]).withColumn(_IN_S, F.lit(True))
 
+    small = broadcast_max_rows is not None and source.count() <= broadcast_max_rows
     # new keys: an anti join against the target's key columns only
     target_keys = target.select(*keys)
-    new_rows = src.join(target_keys, _key_condition(target_keys, src, keys, null_safe), "left_anti")
+    if small:
+        # the target keys the source hits, found by a map-side pass over the target; the
+        # anti join then runs between two small sides
+        hits = target_keys.join(F.broadcast(src), _key_condition(target_keys, src, keys, null_safe), "left_semi")
+        new_rows = src.join(hits, _key_condition(hits, src, keys, null_safe), "left_anti")
+    else:
+        new_rows = src.join(target_keys, _key_condition(target_keys, src, keys, null_safe), "left_anti")
     ts_lit = F.lit(ts).cast("timestamp_ntz")
     inserted = new_rows.select(
         *[
@@ -82,7 +89,6 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     inserted = assign_ids(inserted, keys, id_col, existing=target).select(*columns)
 
     # matched and untouched target rows: a left join, which never multiplies target rows
-    small = broadcast_max_rows is not None and source.count() <= broadcast_max_rows
     joined = target.join(F.broadcast(src) if small else src,
                          _key_condition(target, src, keys, null_safe), "left")
     matched = F.col(_IN_S).isNotNull()

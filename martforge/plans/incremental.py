@@ -155,10 +155,23 @@ def known_customer_history(star: DataFrame, customers: DataFrame) -> DataFrame:
     return star.join(known, "customer_id", "left_semi")
 
 
-def affected_customers(touched: DataFrame, mart: DataFrame) -> DataFrame:
-    """Customers owning a touched fact, with ``is_new`` (no mart row yet) and the newest stamp."""
-    per_customer = touched.groupBy("customer_id").agg(F.max("last_touched").alias("last_touched"))
-    known = mart.select("customer_id").distinct().withColumn("_known", F.lit(True))
+def touched_customers(touched: DataFrame) -> DataFrame:
+    """Customers owning a touched fact, with the newest stamp among their touched facts."""
+    return touched.groupBy("customer_id").agg(F.max("last_touched").alias("last_touched"))
+
+
+def affected_customers(per_customer: DataFrame, mart: DataFrame) -> DataFrame:
+    """``per_customer`` (staged, one row per customer) with ``is_new``: no mart row yet.
+
+    The mart's customer column is semi-joined to the affected set, broadcast when a count
+    bounds it, so a small refresh reads the mart's ids without shuffling them; only the
+    matching ids are de-duplicated.
+    """
+    known = (
+        join_bounded(mart.select("customer_id"), per_customer.select("customer_id"), "customer_id", "left_semi")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
     return per_customer.join(known, "customer_id", "left").select(
         "customer_id", F.col("_known").isNull().alias("is_new"), "last_touched"
     )
@@ -201,7 +214,8 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
         mark = latest["mark"] or datetime.fromisoformat(EMPTY_LOG_MARK)
     next_id = (latest["last_id"] or 0) + 1
     touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark)
-    customers = stage(affected_customers(touched, mart), work_dir, "affected_customers")
+    per_customer = stage(touched_customers(touched), work_dir, "touched_customers")
+    customers = stage(affected_customers(per_customer, mart), work_dir, "affected_customers")
     if customers.isEmpty():
         # nothing touched since the mark: the mart stays as it is and no mark is logged
         rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
@@ -249,9 +263,10 @@ def store_refresh(spark: SparkSession, refresh: Refresh, log: DataFrame, output_
     copy and a violation stops the run before the mart is written. The mart is written
     partitioned by reporting month.
     """
-    staged = stage(refresh.new_mart(), f"{output_dir}/_stage", MART_TABLE)
+    # staged in its final layout, so the write below is a copy without another shuffle
+    staged = stage(mart_layout(refresh.new_mart()), f"{output_dir}/_stage", MART_TABLE)
     enforce(constraint_check(staged, MART_NOT_NULL, "id"), "customer_report_datamart")
-    write_table(mart_layout(staged), output_dir, MART_TABLE, partition_by=["report_period"])
+    write_table(staged, output_dir, MART_TABLE, partition_by=["report_period"])
     write_table(log.unionByName(refresh.log_rows), output_dir, LOG_TABLE)
     return read_mart(spark, output_dir)
 

@@ -84,3 +84,24 @@ def test_update_from_inserts_nothing_and_keeps_ids(spark):
     out = {r["id"]: r["v"] for r in update_from(target, updates, ["customer_id", "report_period"], ["v"])
            .drop(ACTION).collect()}
     assert out == {1: 11, 2: None, 3: 30}
+
+
+def test_broadcast_merge_equals_shuffled_merge(spark):
+    rows = [
+        ("Ann", None, d("1990-01-01"), "ann@example.com"),
+        ("Bob", "Elm 3", d("1991-01-01"), "bob@example.com"),
+        ("Cid", "Elm 4", d("1992-01-01"), None),
+        ("Eve", "Elm 6", d("1994-01-01"), "eve@example.com"),
+    ]
+    target = frame(spark, "d_customer", TARGET)
+    for null_safe in (False, True):
+        plain = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
+                             "customer_id", ts=TS, null_safe=null_safe)
+        small = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
+                             "customer_id", ts=TS, null_safe=null_safe, broadcast_max_rows=10)
+        assert same_rows(plain, small)
+        if null_safe:
+            # the NULL-email key matches Cid's row instead of being inserted
+            assert small.where(F.col(ACTION) == "insert").count() == 1
+        else:
+            assert small.where(F.col(ACTION) == "insert").count() == 2
