@@ -246,11 +246,19 @@ def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts marked done whose completion date equals their creation date (same-day orders)."""
-    f = read_table(spark, data_dir, "f_order")
-    return f.where((F.col("order_status") == "done")
-                   & (F.col("order_completion_date") == F.col("order_created_date"))).select(
-        "order_id", "customer_id", "order_created_date")
+    """Orders that match both favourites: placed with the customer's favourite craftsman and of
+    the month's favourite product type (an AND of two equality tests).
+
+    Each fact is joined to its own customer-month report row, one row per key, so the join
+    never multiplies facts.
+    """
+    detail = _detail(spark, data_dir)
+    favourites = report.measures_and_favourites(detail).select(
+        *report.PERIOD_KEY, "top_product_category", "top_craftsman_id")
+    return detail.join(favourites, report.PERIOD_KEY, "inner").where(
+        (F.col("craftsman_id") == F.col("top_craftsman_id"))
+        & (F.col("product_type") == F.col("top_product_category"))
+    ).select("order_id", "customer_id", "report_period", "craftsman_id", "product_type")
 
 
 def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
