@@ -21,8 +21,12 @@ def join_bounded(left: DataFrame, right: DataFrame, on: str | list[str], how: st
                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``left.join(right, on, how)``, broadcasting ``right`` when it has at most ``max_rows`` rows.
 
-    Counting runs ``right`` once more, so ``right`` should be cheap to recompute (a filtered,
-    pruned scan) or staged.
+    Counting runs ``right`` once more, up to the bound, so ``right`` should be cheap to
+    recompute (a filtered, pruned scan) or staged.
     """
-    small = right.count() <= max_rows
-    return left.join(F.broadcast(right) if small else right, on, how)
+    return left.join(F.broadcast(right) if within(right, max_rows) else right, on, how)
+
+
+def within(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counting stops just past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows

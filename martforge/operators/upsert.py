@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.joins import within
 from martforge.operators.keys import assign_ids
 
 ACTION = "_action"
@@ -67,7 +68,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     columns = target.columns
     src = source.select(*[F.col(c).alias(_SRC + c) for c in keys + update_cols]).withColumn(_IN_S, F.lit(True))
 
-    small = broadcast_max_rows is not None and source.count() <= broadcast_max_rows
+    small = broadcast_max_rows is not None and within(source, broadcast_max_rows)
     # new keys: an anti join against the target's key columns only
     target_keys = target.select(*keys)
     if small:
