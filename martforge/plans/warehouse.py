@@ -37,6 +37,13 @@ from martforge.sources.feeds import conformed_orders, load_rejects, loadable_ord
 from martforge.sources.tables import read_extract, read_table, stage, write_table
 
 
+#: Most source rows broadcast into a dimension merge (key and attributes, about 150 bytes a
+#: row, so near 75 MB) and into the fact merge (key and updates, about 50 bytes a row, so
+#: near 50 MB). Larger loads merge by sort-merge join.
+DIMENSION_ROWS_BROADCAST_MAX = 500_000
+FACT_ROWS_BROADCAST_MAX = 1_000_000
+
+
 def dimension_source(conformed: DataFrame, dim: Dimension) -> DataFrame:
     """Distinct attribute rows for ``dim`` with no NULL key value, one row per key.
 
@@ -52,10 +59,15 @@ def dimension_source(conformed: DataFrame, dim: Dimension) -> DataFrame:
 
 
 def upsert_dimension(target: DataFrame, conformed: DataFrame, dim: Dimension, ts: datetime,
-                     touch: str = "always") -> DataFrame:
-    """Type-1 upsert of one dimension from conformed orders; output carries ``_action``."""
+                     touch: str = "always", broadcast_max_rows: int | None = None) -> DataFrame:
+    """Type-1 upsert of one dimension from conformed orders; output carries ``_action``.
+
+    With ``broadcast_max_rows`` (for a staged ``conformed``), a source within that many rows
+    is broadcast into the merge, so the dimension is not shuffled.
+    """
     source = dimension_source(conformed, dim)
-    merged = merge_upsert(target, source, dim.keys, dim.updates, dim.id_col, ts=ts, touch=touch)
+    merged = merge_upsert(target, source, dim.keys, dim.updates, dim.id_col, ts=ts, touch=touch,
+                          broadcast_max_rows=broadcast_max_rows)
     return merged.select(*dim.columns, ACTION)
 
 
@@ -99,15 +111,18 @@ def fact_source_conflicts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime) -> DataFrame:
+def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime,
+                broadcast_max_rows: int | None = None) -> DataFrame:
     """Upsert the order fact from keyed orders; output carries ``_action``.
 
     Matched facts (plain ``=`` on the key, so a NULL never matches) take the completion
     date and status, NULL included, and ``ts``; unmatched rows are inserted with new order
-    ids and ``ts``; other facts stay.
+    ids and ``ts``; other facts stay. With ``broadcast_max_rows`` (for a staged ``keyed``), a
+    load within that many source rows is broadcast, so the fact is read but not shuffled.
     """
     source = fact_source(keyed).drop("source_order_id")
-    merged = merge_upsert(f_order, source, FACT_KEY, FACT_UPDATES, "order_id", ts=ts)
+    merged = merge_upsert(f_order, source, FACT_KEY, FACT_UPDATES, "order_id", ts=ts,
+                          broadcast_max_rows=broadcast_max_rows)
     return merged.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames(), ACTION)
 
 
@@ -185,14 +200,18 @@ def warehouse_load(spark: SparkSession, extract_dir: str, warehouse_dir: str, ou
     written = {}
     for dim in DIMENSIONS:
         target = read_table(spark, warehouse_dir, dim.table)
-        new_dim = upsert_dimension(target, loadable, dim, ts, touch).drop(ACTION)
+        new_dim = upsert_dimension(target, loadable, dim, ts, touch,
+                                   broadcast_max_rows=DIMENSION_ROWS_BROADCAST_MAX).drop(ACTION)
         write_table(new_dim, output_dir, dim.table)
         written[dim.table] = read_table(spark, output_dir, dim.table)
 
-    keyed = surrogate_lookup(loadable, written["d_craftsman"], written["d_product"], written["d_customer"])
+    # staged: the conflict report and the fact upsert both read it, and it counts cheaply
+    keyed = stage(surrogate_lookup(loadable, written["d_craftsman"], written["d_product"], written["d_customer"]),
+                  f"{output_dir}/_stage", "keyed_orders")
     write_table(fact_source_conflicts(keyed), output_dir, "fact_key_source_conflicts")
     f_order = read_table(spark, warehouse_dir, "f_order")
-    write_table(upsert_fact(f_order, keyed, ts).drop(ACTION), output_dir, "f_order")
+    merged = upsert_fact(f_order, keyed, ts, broadcast_max_rows=FACT_ROWS_BROADCAST_MAX)
+    write_table(merged.drop(ACTION), output_dir, "f_order")
     return LoadResult(
         output_dir, written["d_craftsman"], written["d_product"], written["d_customer"],
         read_table(spark, output_dir, "f_order"),
