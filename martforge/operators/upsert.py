@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import within
 from martforge.operators.keys import assign_ids
 
 ACTION = "_action"
@@ -46,7 +45,7 @@ def pick_one_per_key(source: DataFrame, keys: list[str], prefer: list[str]) -> D
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
                  id_col: str, ts: datetime | None = None, stamp_col: str | None = "load_dttm",
                  touch: str = "always", null_safe: bool = False,
-                 broadcast_max_rows: int | None = None) -> DataFrame:
+                 broadcast_source: bool = False) -> DataFrame:
     """Type-1 merge of ``source`` (one row per key) into ``target``.
 
     * matched target rows take every ``update_cols`` value from the source, NULL included,
@@ -59,16 +58,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     Keys compare with ``=`` (a NULL key never matches) unless ``null_safe``. Several target
     rows sharing a key are all updated. New keys come from an anti join against the
     target's key columns alone; the rows themselves pass through one left join, so the wide
-    target is shuffled once. With ``broadcast_max_rows``, a source that a count shows to be
-    within that many rows is broadcast to the target instead, so a small batch does not
-    shuffle the target at all; pass it only for a staged source, which counts cheaply.
+    target is shuffled once. With ``broadcast_source`` the source is broadcast to the target
+    instead, so a small batch does not shuffle the target at all; set it only when a count
+    bounds the source (see :func:`martforge.operators.joins.within`).
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
     columns = target.columns
     src = source.select(*[F.col(c).alias(_SRC + c) for c in keys + update_cols]).withColumn(_IN_S, F.lit(True))
 
-    small = broadcast_max_rows is not None and within(source, broadcast_max_rows)
+    small = broadcast_source
     # new keys: an anti join against the target's key columns only
     target_keys = target.select(*keys)
     if small:
@@ -129,7 +128,7 @@ def update_from(target: DataFrame, updates: DataFrame, keys: list[str], cols: li
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str,
-                null_safe: bool = True, broadcast_max_rows: int | None = None) -> DataFrame:
+                null_safe: bool = True, broadcast_source: bool = False) -> DataFrame:
     """Insert-or-overwrite whole rows by key: matched rows keep their id and take every other
     column of the new row; new keys get new ids; other target rows stay.
 
@@ -138,7 +137,7 @@ def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str
     """
     cols = [c for c in rows.columns if c not in keys]
     return merge_upsert(target, rows, keys, cols, id_col, ts=None, stamp_col=None,
-                        touch="always", null_safe=null_safe, broadcast_max_rows=broadcast_max_rows)
+                        touch="always", null_safe=null_safe, broadcast_source=broadcast_source)
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

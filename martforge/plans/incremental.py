@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.columns import any_newer, greatest_stamp, order_duration, report_period
 from martforge.operators.checks import constraint_check, enforce
-from martforge.operators.joins import join_bounded
+from martforge.operators.joins import join_bounded, within
 from martforge.operators.upsert import ACTION, upsert_rows
 from martforge.plans.report import customer_monthly_report
 from martforge.plans.star import STAMP_COLUMNS, join_star
@@ -225,7 +225,8 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
         customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers),
         work_dir, "recomputed_rows",
     )
-    merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True, broadcast_max_rows=MART_ROWS_BROADCAST_MAX)
+    merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True,
+                         broadcast_source=within(rows, MART_ROWS_BROADCAST_MAX))
     newest = customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
     log_rows = conform_to(newest.select(F.lit(next_id).cast("bigint").alias("id"), "load_dttm"), LOG_SCHEMA)
     return Refresh(mark, customers, rows, merged, log_rows)

@@ -34,6 +34,7 @@ from martforge.schemas import (
     Dimension,
 )
 from martforge.sources.feeds import conformed_orders, load_rejects, loadable_orders
+from martforge.operators.joins import within
 from martforge.sources.tables import read_extract, read_table, stage, write_table
 
 
@@ -62,12 +63,14 @@ def upsert_dimension(target: DataFrame, conformed: DataFrame, dim: Dimension, ts
                      touch: str = "always", broadcast_max_rows: int | None = None) -> DataFrame:
     """Type-1 upsert of one dimension from conformed orders; output carries ``_action``.
 
-    With ``broadcast_max_rows`` (for a staged ``conformed``), a source within that many rows
-    is broadcast into the merge, so the dimension is not shuffled.
+    With ``broadcast_max_rows`` (for a staged ``conformed``), the source is broadcast into the
+    merge when ``conformed`` has at most that many rows (the source, one row per key, has no
+    more), so the dimension is not shuffled.
     """
     source = dimension_source(conformed, dim)
+    small = broadcast_max_rows is not None and within(conformed, broadcast_max_rows)
     merged = merge_upsert(target, source, dim.keys, dim.updates, dim.id_col, ts=ts, touch=touch,
-                          broadcast_max_rows=broadcast_max_rows)
+                          broadcast_source=small)
     return merged.select(*dim.columns, ACTION)
 
 
@@ -118,11 +121,12 @@ def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime,
     Matched facts (plain ``=`` on the key, so a NULL never matches) take the completion
     date and status, NULL included, and ``ts``; unmatched rows are inserted with new order
     ids and ``ts``; other facts stay. With ``broadcast_max_rows`` (for a staged ``keyed``), a
-    load within that many source rows is broadcast, so the fact is read but not shuffled.
+    load of at most that many keyed rows is broadcast, so the fact is read but not shuffled.
     """
     source = fact_source(keyed).drop("source_order_id")
+    small = broadcast_max_rows is not None and within(keyed, broadcast_max_rows)
     merged = merge_upsert(f_order, source, FACT_KEY, FACT_UPDATES, "order_id", ts=ts,
-                          broadcast_max_rows=broadcast_max_rows)
+                          broadcast_source=small)
     return merged.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames(), ACTION)
 
 

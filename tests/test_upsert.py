@@ -98,7 +98,7 @@ def test_broadcast_merge_equals_shuffled_merge(spark):
         plain = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
                              "customer_id", ts=TS, null_safe=null_safe)
         small = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
-                             "customer_id", ts=TS, null_safe=null_safe, broadcast_max_rows=10)
+                             "customer_id", ts=TS, null_safe=null_safe, broadcast_source=True)
         assert same_rows(plain, small)
         if null_safe:
             # the NULL-email key matches Cid's row instead of being inserted
