@@ -27,7 +27,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def share_of_hundred(id_column: str, divisor: int) -> Column:
+def fold(id_column: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: the fold a document falls in."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % divisor
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from martforge.llm.common import read_table, share_of_hundred
+from martforge.llm.common import read_table, fold
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -158,6 +158,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them are held out of training."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", share_of_hundred("doc_id", 4) == 2)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
     model = train(docs.where(~F.col("held_out")))
     return identify(docs, model).select("row.doc_id", "row.held_out", "lang_pred", "score")
