@@ -44,8 +44,7 @@ def pick_one_per_key(source: DataFrame, keys: list[str], prefer: list[str]) -> D
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
                  id_col: str, ts: datetime | None = None, stamp_col: str | None = "load_dttm",
-                 touch: str = "always", null_safe: bool = False,
-                 broadcast_source: bool = False) -> DataFrame:
+                 touch: str = "always", null_safe: bool = False) -> DataFrame:
     """Type-1 merge of ``source`` (one row per key) into ``target``.
 
     * matched target rows take every ``update_cols`` value from the source, NULL included,
@@ -58,25 +57,17 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     Keys compare with ``=`` (a NULL key never matches) unless ``null_safe``. Several target
     rows sharing a key are all updated. New keys come from an anti join against the
     target's key columns alone; the rows themselves pass through one left join, so the wide
-    target is shuffled once. With ``broadcast_source`` the source is broadcast to the target
-    instead, so a small batch does not shuffle the target at all; set it only when a count
-    bounds the source (see :func:`martforge.operators.joins.within`).
+    target is shuffled once, or not at all where Spark finds the source small enough, in
+    bytes, to broadcast.
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
     columns = target.columns
     src = source.select(*[F.col(c).alias(_SRC + c) for c in keys + update_cols]).withColumn(_IN_S, F.lit(True))
 
-    small = broadcast_source
     # new keys: an anti join against the target's key columns only
     target_keys = target.select(*keys)
-    if small:
-        # the target keys the source hits, found by a map-side pass over the target; the
-        # anti join then runs between two small sides
-        hits = target_keys.join(F.broadcast(src), _key_condition(target_keys, src, keys, null_safe), "left_semi")
-        new_rows = src.join(hits, _key_condition(hits, src, keys, null_safe), "left_anti")
-    else:
-        new_rows = src.join(target_keys, _key_condition(target_keys, src, keys, null_safe), "left_anti")
+    new_rows = src.join(target_keys, _key_condition(target_keys, src, keys, null_safe), "left_anti")
     ts_lit = F.lit(ts).cast("timestamp_ntz")
     inserted = new_rows.select(
         *[
@@ -89,8 +80,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
     inserted = assign_ids(inserted, keys, id_col, existing=target).select(*columns)
 
     # matched and untouched target rows: a left join, which never multiplies target rows
-    joined = target.join(F.broadcast(src) if small else src,
-                         _key_condition(target, src, keys, null_safe), "left")
+    joined = target.join(src, _key_condition(target, src, keys, null_safe), "left")
     matched = F.col(_IN_S).isNotNull()
     changed = reduce(
         lambda a, b: a | b,
@@ -128,7 +118,7 @@ def update_from(target: DataFrame, updates: DataFrame, keys: list[str], cols: li
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str,
-                null_safe: bool = True, broadcast_source: bool = False) -> DataFrame:
+                null_safe: bool = True) -> DataFrame:
     """Insert-or-overwrite whole rows by key: matched rows keep their id and take every other
     column of the new row; new keys get new ids; other target rows stay.
 
@@ -137,13 +127,10 @@ def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str
     """
     cols = [c for c in rows.columns if c not in keys]
     return merge_upsert(target, rows, keys, cols, id_col, ts=None, stamp_col=None,
-                        touch="always", null_safe=null_safe, broadcast_source=broadcast_source)
+                        touch="always", null_safe=null_safe)
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:
     """After-image of inserted and updated rows, labelled ``action`` (``RETURNING``)."""
     return merged.where(F.col(ACTION).isin("insert", "update")).withColumnRenamed(ACTION, "action")
 
-
-def without_action(merged: DataFrame) -> DataFrame:
-    return merged.drop(ACTION)

@@ -21,12 +21,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.columns import any_newer, greatest_stamp, order_duration, report_period
+from martforge.functions.columns import greatest_stamp, order_duration, report_period
 from martforge.operators.checks import constraint_check, enforce
-from martforge.operators.joins import join_bounded, within
 from martforge.operators.upsert import ACTION, upsert_rows
 from martforge.plans.report import customer_monthly_report
-from martforge.plans.star import STAMP_COLUMNS, join_star
+from martforge.plans.star import join_star
 from martforge.schemas import (
     EMPTY_LOG_MARK,
     LOG_SCHEMA,
@@ -36,10 +35,6 @@ from martforge.schemas import (
 )
 from martforge.sources.tables import conform_to, exists, stage, table_path, write_table
 
-#: Most recomputed mart rows broadcast into the merge. A row holds 18 report columns, about
-#: 250 bytes, so the bound keeps the broadcast near 60 MB; larger deltas join by sort-merge.
-MART_ROWS_BROADCAST_MAX = 250_000
-
 MART_TABLE = "customer_report_datamart"
 LOG_TABLE = "load_dates_customer_report_datamart"
 
@@ -95,8 +90,7 @@ def touched_facts(f_order: DataFrame, d_customer: DataFrame, d_product: DataFram
 
     The full star is never joined. Each dimension is filtered on its own stamp, so only the
     rows changed since the mark are read past the scan, and those small id sets are attached
-    to the fact's id columns by left joins that broadcast a set only when counting it proves it
-    small. Facts with no change are dropped before the dimension ids are checked, so only the
+    to the fact's id columns by left joins. Facts with no change are dropped before the dimension ids are checked, so only the
     candidates meet the star's rule that all three dimension rows exist. A candidate's newest
     stamp is the greatest of its own and its fresh rows' stamps: every other row of its star is
     at or before the mark, below at least one of those.
@@ -109,7 +103,7 @@ def touched_facts(f_order: DataFrame, d_customer: DataFrame, d_product: DataFram
     fresh_cols = []
     for id_col, dim in ids.items():
         name = f"_fresh_{id_col}"
-        facts = join_bounded(facts, _fresh_ids(dim, id_col, mark, name), id_col, "left")
+        facts = facts.join(_fresh_ids(dim, id_col, mark, name), id_col, "left")
         fresh_cols.append(name)
     changed = reduce(
         lambda a, b: a | b,
@@ -129,9 +123,10 @@ def delta_extract(f_order: DataFrame, d_customer: DataFrame, d_product: DataFram
                   d_craftsman: DataFrame, mart: DataFrame, mark: datetime) -> DataFrame:
     """Changed order detail since ``mark``: one row per delta fact with duration, month,
     the four stamps and ``exist_customer_id`` (set when the customer is already in the mart)."""
-    star = join_star(f_order, d_customer, d_product, d_craftsman)
+    # Changed facts are found by the stamps of each table first; only they meet the whole star.
+    touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark).select("order_id")
+    delta = join_star(f_order.join(touched, "order_id", "left_semi"), d_customer, d_product, d_craftsman)
     known = mart.select(F.col("customer_id").alias("exist_customer_id")).distinct()
-    delta = star.where(any_newer(STAMP_COLUMNS, mark_literal(mark)))
     joined = delta.join(known, delta["customer_id"] == known["exist_customer_id"], "left")
     return joined.select(
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
@@ -163,12 +158,11 @@ def touched_customers(touched: DataFrame) -> DataFrame:
 def affected_customers(per_customer: DataFrame, mart: DataFrame) -> DataFrame:
     """``per_customer`` (staged, one row per customer) with ``is_new``: no mart row yet.
 
-    The mart's customer column is semi-joined to the affected set, broadcast when a count
-    bounds it, so a small refresh reads the mart's ids without shuffling them; only the
-    matching ids are de-duplicated.
+    The mart's customer column is semi-joined to the affected set, so only the matching ids
+    are de-duplicated.
     """
     known = (
-        join_bounded(mart.select("customer_id"), per_customer.select("customer_id"), "customer_id", "left_semi")
+        mart.select("customer_id").join(per_customer.select("customer_id"), "customer_id", "left_semi")
         .distinct()
         .withColumn("_known", F.lit(True))
     )
@@ -225,8 +219,7 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
         customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers),
         work_dir, "recomputed_rows",
     )
-    merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True,
-                         broadcast_source=within(rows, MART_ROWS_BROADCAST_MAX))
+    merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True)
     newest = customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
     log_rows = conform_to(newest.select(F.lit(next_id).cast("bigint").alias("id"), "load_dttm"), LOG_SCHEMA)
     return Refresh(mark, customers, rows, merged, log_rows)
@@ -275,7 +268,13 @@ def store_refresh(spark: SparkSession, refresh: Refresh, log: DataFrame, output_
 def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str | None,
                    output_dir: str) -> DataFrame:
     """One stored refresh cycle: read mart and log from ``state_dir`` (empty when None or
-    absent), refresh against ``tables``, write the new mart and log under ``output_dir``."""
+    absent), refresh against ``tables``, write the new mart and log under ``output_dir``.
+
+    A log without its mart raises: refreshing from an empty mart would keep only the customers
+    changed since the log's mark.
+    """
+    if state_dir and exists(spark, table_path(state_dir, LOG_TABLE)) and not exists(spark, table_path(state_dir, MART_TABLE)):
+        raise FileNotFoundError(f"{state_dir} has a load log but no {MART_TABLE}")
     mart = read_mart(spark, state_dir) if state_dir else empty_mart(spark)
     log = read_log(spark, state_dir) if state_dir else empty_log(spark)
     refresh = plan_refresh(tables, mart, log, f"{output_dir}/_stage")

@@ -14,17 +14,15 @@ attributes attached, once per customer-month.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import exact_mean_2dp, platform_fee, status_flag_columns
-from martforge.operators.joins import join_bounded
 from martforge.operators.ranking import first_row_per_group, top_one
 from martforge.plans.star import report_detail
 from martforge.schemas import REPORT_SCHEMA
-from martforge.sources.tables import conform_to
+from martforge.session import new_work_dir
+from martforge.sources.tables import conform_to, stage
 
 PERIOD_KEY = ["customer_id", "report_period"]
 #: Internal grouping key: the reporting month with NULL as an empty string, which no real
@@ -46,13 +44,6 @@ _STATUS_TARGETS = {
 }
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL (a NULL reporting month is a month of its own)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def monthly_aggregates(detail: DataFrame, group: list[str] = PERIOD_KEY) -> DataFrame:
     """Raw per customer-month aggregates: price total and count, order count, median, flags."""
     flags = status_flag_columns()
@@ -145,18 +136,23 @@ def report_from_detail(detail: DataFrame, d_customer: DataFrame) -> DataFrame:
     return report_with_top_count(detail, d_customer).drop("_top_n")
 
 
+def _stored_detail(facts: DataFrame, d_product: DataFrame, d_craftsman: DataFrame) -> DataFrame:
+    detail = report_detail(facts, d_product, d_craftsman)
+    return stage(detail, new_work_dir(facts.sparkSession, "report"), "detail")
+
+
 def customer_monthly_report(f_order: DataFrame, d_customer: DataFrame, d_product: DataFrame,
                             d_craftsman: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """One report row per customer and month over the order star.
 
     ``customers`` (a frame with ``customer_id``, best staged) restricts the report to those
-    customers; their rows are computed from all of their facts. The customer set is broadcast
-    when a count bounds it, so a small refresh reads the fact without shuffling it.
+    customers; their rows are computed from all of their facts. The narrow detail is stored once
+    in the shared work folder, so the fact meets its dimensions once, not once per aggregate.
     """
     facts = f_order
     if customers is not None:
-        facts = join_bounded(facts, customers.select("customer_id"), "customer_id", "left_semi")
-    return report_from_detail(report_detail(facts, d_product, d_craftsman), d_customer)
+        facts = facts.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return report_from_detail(_stored_detail(facts, d_product, d_craftsman), d_customer)
 
 
 def customer_peak_month_report(f_order: DataFrame, d_customer: DataFrame, d_product: DataFrame,
@@ -166,7 +162,7 @@ def customer_peak_month_report(f_order: DataFrame, d_customer: DataFrame, d_prod
     Ties go to the earliest month, a NULL month last. Picked with one aggregation per
     customer (the minimum of a struct led by the sort keys), not a window.
     """
-    with_n = report_with_top_count(report_detail(f_order, d_product, d_craftsman), d_customer)
+    with_n = report_with_top_count(_stored_detail(f_order, d_product, d_craftsman), d_customer)
     best = first_row_per_group(
         with_n, ["customer_id"],
         [F.negative(F.col("_top_n")), F.col("report_period").isNull(), F.col("report_period")],

@@ -69,8 +69,3 @@ def report_detail(f_order: DataFrame, d_product: DataFrame, d_craftsman: DataFra
         .withColumn("report_period", report_period())
         .withColumn("diff_order_date", order_duration())
     )
-
-
-def with_last_touched(star: DataFrame) -> DataFrame:
-    """Add ``last_touched``: the greatest of the fact's and its three dimension rows' stamps."""
-    return star.withColumn("last_touched", greatest_stamp(*STAMP_COLUMNS))

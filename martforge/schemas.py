@@ -151,33 +151,30 @@ FACT_UPDATES = ["order_completion_date", "order_status"]
 #: The four statuses the report counts one by one; any other value is "not done" only.
 STATUSES = ("created", "in progress", "delivery", "done")
 
-MART_COMMENT = "Customer statistics per month"
-
 # name, type, nullable, description
 _MART_SPEC = [
-    ("id", LongType(), False, "Row id"),
-    ("customer_id", LongType(), False, "Customer id"),
-    ("customer_name", StringType(), False, "Customer full name"),
-    ("customer_address", StringType(), False, "Customer address"),
-    ("customer_birthday", DateType(), False, "Customer date of birth"),
-    ("customer_email", StringType(), False, "Customer email"),
-    ("customer_money", DecimalType(15, 2), False, "Amount the customer spent"),
-    ("platform_money", LongType(), False,
-     "Amount the platform earned from the customer's purchases in the month "
-     "(10% of the amount spent)"),
-    ("count_order", LongType(), False, "Number of the customer's orders in the month"),
-    ("avg_price_order", DecimalType(10, 2), False, "Mean price of one order in the month"),
+    ("id", LongType(), False, "Unique number of this row; a refresh never changes it"),
+    ("customer_id", LongType(), False, "Warehouse id of the customer"),
+    ("customer_name", StringType(), False, "Name from the customer dimension"),
+    ("customer_address", StringType(), False, "Latest address from the customer dimension"),
+    ("customer_birthday", DateType(), False, "Birthday from the customer dimension"),
+    ("customer_email", StringType(), False, "Email from the customer dimension"),
+    ("customer_money", DecimalType(15, 2), False, "Sum of product prices over the month's orders"),
+    ("platform_money", LongType(), False, "A tenth of customer_money, rounded once to whole units"),
+    ("count_order", LongType(), False, "All orders placed in the month, whatever their status"),
+    ("avg_price_order", DecimalType(10, 2), False, "customer_money divided by count_order"),
     ("median_time_order_completed", DecimalType(10, 1), True,
-     "Median days from order creation to completion in the month"),
+     "Exact median of days between placing and completing; NULL if nothing was completed"),
     ("top_product_category", StringType(), False,
-     "Most popular product category of this customer in the month"),
-    ("top_craftsman_id", LongType(), False, "Id of the customer's most popular craftsman"),
-    ("count_order_created", LongType(), False, "Orders created in the month"),
-    ("count_order_in_progress", LongType(), False, "Orders being made in the month"),
-    ("count_order_delivery", LongType(), False, "Orders in delivery in the month"),
-    ("count_order_done", LongType(), False, "Orders completed in the month"),
-    ("count_order_not_done", LongType(), False, "Orders not completed in the month"),
-    ("report_period", StringType(), False, "Report period, year and month"),
+     "Product type with most orders in the month; ties go to the first by name"),
+    ("top_craftsman_id", LongType(), False,
+     "Craftsman with most orders of this customer over all months; ties go to the lowest id"),
+    ("count_order_created", LongType(), False, "Orders whose status is 'created'"),
+    ("count_order_in_progress", LongType(), False, "Orders whose status is 'in progress'"),
+    ("count_order_delivery", LongType(), False, "Orders whose status is 'delivery'"),
+    ("count_order_done", LongType(), False, "Orders whose status is 'done'"),
+    ("count_order_not_done", LongType(), False, "Orders with any other status than 'done'"),
+    ("report_period", StringType(), False, "Month in which the orders were placed, as yyyy-MM"),
 ]
 
 MART_SCHEMA = StructType(

@@ -121,9 +121,11 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """Whether ``path`` exists; one that exists but holds no readable Parquet table raises."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

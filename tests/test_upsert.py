@@ -94,12 +94,19 @@ def test_broadcast_merge_equals_shuffled_merge(spark):
         ("Eve", "Elm 6", d("1994-01-01"), "eve@example.com"),
     ]
     target = frame(spark, "d_customer", TARGET)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
     for null_safe in (False, True):
-        plain = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
-                             "customer_id", ts=TS, null_safe=null_safe)
         small = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
-                             "customer_id", ts=TS, null_safe=null_safe, broadcast_source=True)
-        assert same_rows(plain, small)
+                             "customer_id", ts=TS, null_safe=null_safe)
+        broadcast = sorted(map(str, small.collect()))
+        before = spark.conf.get(threshold)
+        spark.conf.set(threshold, "-1")
+        try:
+            shuffled = merge_upsert(target, source(spark, rows), CUSTOMER.keys, CUSTOMER.updates,
+                                    "customer_id", ts=TS, null_safe=null_safe)
+            assert sorted(map(str, shuffled.collect())) == broadcast
+        finally:
+            spark.conf.set(threshold, before)
         if null_safe:
             # the NULL-email key matches Cid's row instead of being inserted
             assert small.where(F.col(ACTION) == "insert").count() == 1
