@@ -5,12 +5,11 @@ character to its last. A forward pass adds up the weights of all ways to reach e
 a backward pass then draws one way, piece by piece, in proportion to its weight. The draws depend
 only on the row's key and the place in the text, so any rerun gives the same pieces.
 
-The lattice of a word is computed once and kept; draws for all words of a batch are made together.
+Lattices are kept and shared between words; draws for all words of a batch are made together.
 """
 
 from __future__ import annotations
 
-import math
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -59,10 +58,11 @@ def load_vocabulary(model_file: str, temperature: float = 1.0) -> Vocabulary:
 
 
 class Lattices(dict):
-    """Number of each word's first lattice node; words are added when first met.
+    """Last lattice node of each word; nodes are added when a word is first met.
 
-    Node n holds the ways to end at one character. Their cumulative shares are stored as n plus
-    the share, in one sorted array, so that one binary search draws for many nodes at once.
+    How a beginning can be cut does not depend on what follows, so words share the nodes of their
+    common beginnings. Node n holds the ways to end there. Their cumulative shares are stored as n
+    plus the share, in one sorted array, so that one binary search draws for many nodes at once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -71,36 +71,47 @@ class Lattices(dict):
 
     def reset(self) -> None:
         self.clear()
-        self.nodes = 0
-        self.shares, self.ids, self.sizes = array("d"), array("i"), array("i")
-
-    def __missing__(self, word: str) -> int:
-        get, longest = self.vocabulary.pieces.get, self.vocabulary.longest
-        text, first = SPACE + word, self.nodes
-        reached = [1.0]
-        shares, ids, sizes = self.shares, self.ids, self.sizes
-        for end in range(1, len(text) + 1):
-            total, ways = 0.0, []
-            for start in range(max(0, end - longest), end):
-                found = get(text[start:end])
-                if found and (start == 0 or text[start] != SPACE):
-                    total += reached[start] * found[1]
-                    ways.append((total, found[0], end - start))
-            if not ways or text[end - 1] == SPACE and end > 1:
-                # A character without a piece, or the mark for spaces itself, is spelled in bytes.
-                total += reached[end - 1] * self.vocabulary.rare
-                ways.append((total, -ord(text[end - 1]), 1))
-            node = first + end - 1
-            for share, piece, size in ways:
-                shares.append(node + share / total)
-                ids.append(piece)
-                sizes.append(size)
-            reached.append(total)
-            if total < 1e-200:  # only ratios between nearby characters matter
-                reached = [x / total for x in reached]
-        self.nodes += len(text)
-        self[word] = first
-        return first
+        self.after: dict[int, int] = {}  # node by the one before it and its last character
+        # Per node: total weight of all ways, as a number and a power of two, and the node one character before.
+        self.weight, self.power, self.before = array("d", [1.0]), array("i", [0]), array("i", [0])
+        # Per way: cumulative share, piece, and the node where the piece starts.
+        self.shares, self.ids, self.starts = array("d", [1.0]), array("i", [0]), array("i", [0])
+
+    def __missing__(self, text: str) -> int:
+        node = 0
+        for end, character in enumerate(text, 1):
+            key = node << 21 | ord(character)
+            found = self.after.get(key)
+            if found is None:
+                found = self.after[key] = self._add(text, end, node)
+            node = found
+        self[text] = node
+        return node
+
+    def _add(self, text: str, end: int, before: int) -> int:
+        """A node for the first ``end`` characters of ``text``; the one before the last is ``before``."""
+        get, weight, power = self.vocabulary.pieces.get, self.weight, self.power
+        start, total, ways, scale = before, 0.0, [], power[before]
+        for at in range(end - 1, max(-1, end - 1 - self.vocabulary.longest), -1):
+            found = get(text[at:end])
+            if found and (at == 0 or text[at] != SPACE):
+                part = weight[start] * found[1]
+                total += part if power[start] == scale else part * 2.0 ** (power[start] - scale)
+                ways.append((total, found[0], start))
+            start = self.before[start]
+        if not ways:
+            # A character without a piece, or the mark for spaces itself, is spelled in bytes.
+            total = weight[before] * self.vocabulary.rare
+            ways.append((total, -ord(text[end - 1]), before))
+        node = len(weight)
+        self.shares.extend([node + share / total for share, _, _ in ways])
+        self.ids.extend([piece for _, piece, _ in ways])
+        self.starts.extend([start for _, _, start in ways])
+        small = total < 2.0**-500
+        weight.append(total * 2.0**500 if small else total)
+        power.append(scale - 500 if small else scale)
+        self.before.append(before)
+        return node
 
 
 def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:
@@ -115,17 +126,15 @@ def draw(lattices: Lattices, words: list[str], seeds: np.ndarray) -> tuple[np.nd
     """Piece ids of all words in order, and the number of pieces of each; a negative id is a character."""
     if len(lattices.shares) > KEPT_EDGES:
         lattices.reset()
-    first = np.array([lattices[w] for w in words], np.int64)
-    left = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    shares, ids, sizes = (np.frombuffer(x, t) for x, t in ((lattices.shares, np.float64), (lattices.ids, np.int32), (lattices.sizes, np.int32)))
+    node = np.array([lattices[SPACE + w] for w in words], np.int64)
+    shares, ids, starts = (np.frombuffer(x, t) for x, t in ((lattices.shares, np.float64), (lattices.ids, np.int32), (lattices.starts, np.int32)))
     active, steps, counts = np.arange(len(words)), [], np.zeros(len(words), np.int64)
     while len(active):
-        node = first[active] + left[active] - 1
         way = np.searchsorted(shares, node + _uniform(seeds[active], len(steps)), side="right")
         steps.append((active, ids[way]))
         counts[active] += 1
-        left[active] -= sizes[way]
-        active = active[left[active] > 0]
+        node = starts[way]
+        active, node = active[node > 0], node[node > 0].astype(np.int64)
     # The last piece was drawn first.
     ends, out = counts.cumsum(), np.empty(counts.sum(), np.int64)
     for step, (at, pieces) in enumerate(steps):
