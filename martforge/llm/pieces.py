@@ -26,7 +26,7 @@ from martforge.llm.common import read_table
 #: Stands for a space at the start of a piece.
 SPACE = "▁"
 #: Lattice edges kept before the memory is cleared.
-KEPT_EDGES = 3_000_000
+KEPT_EDGES = 4_000_000
 #: Words whose pieces are drawn together.
 TOGETHER = 200_000
 
@@ -114,6 +114,12 @@ class Lattices(dict):
         return node
 
 
+@lru_cache(maxsize=1)
+def shared_lattices(vocabulary: Vocabulary) -> Lattices:
+    """One set of lattices for all tasks that a worker process runs."""
+    return Lattices(vocabulary)
+
+
 def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the seed and the step."""
     x = seeds + np.uint64(0x9E3779B97F4A7C15 * (step + 1) & 0xFFFFFFFFFFFFFFFF)
@@ -173,7 +179,7 @@ def decode(vocabulary: Vocabulary, ids: Iterable[int]) -> str:
 
 def _encoded(batches: Iterable[pa.RecordBatch], model_file: str, temperature: float) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(model_file, temperature)
-    lattices = Lattices(vocabulary)
+    lattices = shared_lattices(vocabulary)
     for whole in batches:
         for start in range(0, whole.num_rows, 500):
             batch = whole.slice(start, 500)
