@@ -505,6 +505,11 @@ def mart_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_tables(spark, _warehouse(spark, data_dir), None, out)
 
 
+def mart_period_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored mart partition, to size the write layout."""
+    return mart_full_build(spark, data_dir).groupBy("report_period").agg(F.count("*").alias("n_rows"))
+
+
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report stored as a typed table with column descriptions and read back."""
     rows = customer_monthly_report(spark, data_dir)

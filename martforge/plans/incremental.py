@@ -36,6 +36,7 @@ from martforge.schemas import (
 from martforge.sources.tables import conform_to, exists, stage, table_path, write_table
 
 MART_TABLE = "customer_report_datamart"
+SET_ASIDE_TABLE = "customer_report_datamart_set_aside"
 LOG_TABLE = "load_dates_customer_report_datamart"
 
 
@@ -253,14 +254,17 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 def store_refresh(spark: SparkSession, refresh: Refresh, log: DataFrame, output_dir: str) -> DataFrame:
     """Check and write the refreshed mart, then the log: the run counts once the log exists.
 
-    The new mart is staged once; NOT NULL and id-uniqueness rules are counted on the staged
-    copy and a violation stops the run before the mart is written. The mart is written
-    partitioned by reporting month.
+    The new mart is staged once. A NULL or repeated id stops the run before anything is written.
+    Rows with a NULL in another required column are set aside in their own table, with those
+    columns' names; the others are the mart, written partitioned by reporting month.
     """
     # staged in its final layout, so the write below is a copy without another shuffle
     staged = stage(mart_layout(refresh.new_mart()), f"{output_dir}/_stage", MART_TABLE)
-    enforce(constraint_check(staged, MART_NOT_NULL, "id"), "customer_report_datamart")
-    write_table(staged, output_dir, MART_TABLE, partition_by=["report_period"])
+    enforce(constraint_check(staged, ["id"], "id"), MART_TABLE)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in MART_NOT_NULL])
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in MART_NOT_NULL]))
+    write_table(staged.where(~complete).withColumn("null_columns", missing), output_dir, SET_ASIDE_TABLE)
+    write_table(staged.where(complete), output_dir, MART_TABLE, partition_by=["report_period"])
     write_table(log.unionByName(refresh.log_rows), output_dir, LOG_TABLE)
     return read_mart(spark, output_dir)
 

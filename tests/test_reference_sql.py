@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from martforge import jobs
-from martforge.operators.checks import ConstraintViolation
+from martforge.plans import incremental
+from martforge.sources.tables import read_warehouse
 from martforge.sql import reference_sql
-from tests.compare import diff
+from tests.compare import diff, same_rows
 
 SQL = reference_sql()
 
@@ -19,15 +20,22 @@ def test_matches_reference_sf001(spark, data_root, name):
 
 
 # the odd tables hold NULL customer fields, so a stored mart would break its NOT NULL rules
-_STOPS_ON_ODD = {"mart_full_build"}
+_TESTED_BELOW = {"mart_full_build"}
 
 
-@pytest.mark.parametrize("name", sorted(set(SQL) - _STOPS_ON_ODD))
+@pytest.mark.parametrize("name", sorted(set(SQL) - _TESTED_BELOW))
 def test_matches_reference_odd(spark, data_root, name):
     folder = f"{data_root}/odd"
     assert diff(getattr(jobs, name)(spark, folder), folder, SQL[name]) is None
 
 
-def test_full_build_stops_on_null_customer_fields(spark, data_root):
-    with pytest.raises(ConstraintViolation, match="not_null:customer_email"):
-        jobs.mart_full_build(spark, f"{data_root}/odd")
+def test_full_build_sets_incomplete_rows_aside(spark, data_root, scratch):
+    tables = read_warehouse(spark, f"{data_root}/odd")
+    mart = incremental.refresh_tables(spark, tables, None, scratch)
+    aside = spark.read.parquet(f"{scratch}/{incremental.SET_ASIDE_TABLE}.parquet")
+    required = [c for c in mart.columns if c != "median_time_order_completed"]
+    assert mart.dropna(subset=required).count() == mart.count()
+    assert aside.where("size(null_columns) = 0").count() == 0
+    keys = mart.select("customer_id", "report_period").unionByName(aside.select("customer_id", "report_period"))
+    report = jobs.customer_monthly_report(spark, f"{data_root}/odd").select("customer_id", "report_period")
+    assert aside.count() > 0 and same_rows(keys.collect(), report.collect())
