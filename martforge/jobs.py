@@ -182,8 +182,7 @@ def surrogate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_upsert(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
     """Upsert of the order fact from extract orders keyed by the given dimensions."""
-    keyed = surrogate_lookup(spark, data_dir)
-    return warehouse.upsert_fact(read_table(spark, data_dir, "f_order"), keyed, ts).drop(ACTION)
+    return warehouse.load_facts(data_dir, surrogate_lookup(spark, data_dir), new_work_dir(spark, "facts"), ts)
 
 
 def _load(spark: SparkSession, data_dir: str, warehouse_dir: str, ts: datetime,

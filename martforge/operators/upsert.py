@@ -44,14 +44,14 @@ def pick_one_per_key(source: DataFrame, keys: list[str], prefer: list[str]) -> D
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
                  id_col: str, ts: datetime | None = None, stamp_col: str | None = "load_dttm",
-                 touch: str = "always", null_safe: bool = False) -> DataFrame:
+                 touch: str = "always", null_safe: bool = False, used_ids: DataFrame | None = None) -> DataFrame:
     """Type-1 merge of ``source`` (one row per key) into ``target``.
 
     * matched target rows take every ``update_cols`` value from the source, NULL included,
       and the stamp ``ts`` (``touch='always'``), or keep their stamp when nothing differs
       (``touch='changed'``, NULL equal to NULL);
-    * unmatched source rows are inserted with new ids above the target's largest id,
-      numbered in key order, and stamp ``ts``;
+    * unmatched source rows are inserted with new ids above the largest id of ``used_ids`` (by
+      default the target), numbered in key order, and stamp ``ts``;
     * unmatched target rows are kept; nothing is deleted and ids never change.
 
     Keys compare with ``=`` (a NULL key never matches) unless ``null_safe``. Several target
@@ -77,7 +77,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_c
             for c in columns if c != id_col
         ]
     )
-    inserted = assign_ids(inserted, keys, id_col, existing=target).select(*columns)
+    inserted = assign_ids(inserted, keys, id_col, existing=target if used_ids is None else used_ids).select(*columns)
 
     # matched and untouched target rows: a left join, which never multiplies target rows
     joined = target.join(src, _key_condition(target, src, keys, null_safe), "left")

@@ -30,11 +30,12 @@ from martforge.schemas import (
     FACT_KEY,
     FACT_UPDATES,
     PRODUCT,
+    UNDATED_ORDERS,
     WAREHOUSE_SCHEMAS,
     Dimension,
 )
 from martforge.sources.feeds import conformed_orders, load_rejects, loadable_orders
-from martforge.sources.tables import read_extract, read_table, stage, write_table
+from martforge.sources.tables import exists, read_extract, read_table, scan_table, stage, table_path, write_table
 
 
 def dimension_source(conformed: DataFrame, dim: Dimension) -> DataFrame:
@@ -93,22 +94,79 @@ def fact_source(keyed: DataFrame) -> DataFrame:
 def fact_source_conflicts(keyed: DataFrame) -> DataFrame:
     """Fact keys offered by several distinct source rows (after collapsing identical rows)."""
     return (
-        keyed.select(*FACT_KEY, *FACT_UPDATES).distinct()
+        keyed.where(F.col("order_created_date").isNotNull()).select(*FACT_KEY, *FACT_UPDATES).distinct()
         .groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
 
 
-def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime) -> DataFrame:
+def _in_batch(undated: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Rows of ``undated`` that stand in ``keyed`` (``left_semi``) or do not (``left_anti``), NULLs equal."""
+    columns = [c for c in UNDATED_ORDERS.fieldNames() if c != "order_id"]
+    batch = keyed.where(F.col("order_created_date").isNull()).select(*[F.col(c).alias(f"_batch_{c}") for c in columns])
+    ids = ("product_id", "craftsman_id", "customer_id")  # never NULL, so the join can hash them
+    same = [F.col(c) == F.col(f"_batch_{c}") if c in ids else F.col(c).eqNullSafe(F.col(f"_batch_{c}")) for c in columns]
+    return undated.join(batch, same, how)
+
+
+def undated_orders(f_order: DataFrame, keyed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every source order without a creation date, with the id of the fact made from it.
+
+    ``known`` is what earlier loads or batches recorded. Orders not in it get new ids.
+    """
+    columns = [c for c in UNDATED_ORDERS.fieldNames() if c != "order_id"]
+    rows = keyed.where(F.col("order_created_date").isNull()).select(*columns).distinct()
+    if known is None:
+        return assign_ids(rows, columns, "order_id", existing=f_order)
+    new = _in_batch(rows, known.withColumn("order_created_date", F.lit(None).cast("date")), "left_anti")
+    return known.unionByName(assign_ids(new, columns, "order_id", existing=f_order))
+
+
+def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime, undated: DataFrame | None = None) -> DataFrame:
     """Upsert the order fact from keyed orders; output carries ``_action``.
 
-    Matched facts (plain ``=`` on the key, so a NULL never matches) take the completion
-    date and status, NULL included, and ``ts``; unmatched rows are inserted with new order
-    ids and ``ts``; other facts stay.
+    Facts with the key of a source row take its completion date and status, NULL included, and
+    ``ts``; unmatched rows are inserted with new order ids and ``ts``; other facts stay.
+
+    A source row without a creation date has no key to match. Each distinct one makes a fact of
+    its own, named in ``undated`` (see :func:`undated_orders`); where that fact exists already,
+    it is only restamped.
     """
-    source = fact_source(keyed).drop("source_order_id")
-    merged = merge_upsert(f_order, source, FACT_KEY, FACT_UPDATES, "order_id", ts=ts)
-    return merged.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames(), ACTION)
+    undated = undated_orders(f_order, keyed) if undated is None else undated
+    has_date = F.col("order_created_date").isNotNull()
+    merged = merge_upsert(
+        f_order.where(has_date), fact_source(keyed.where(has_date)).drop("source_order_id"), FACT_KEY, FACT_UPDATES,
+        "order_id", ts=ts, used_ids=f_order.select("order_id").unionByName(undated.select("order_id")))
+
+    stamp = F.lit(ts).cast("timestamp_ntz")
+    batch = _in_batch(undated, keyed, "left_semi")
+    without_date = f_order.where(~has_date)
+    kept = without_date.join(batch.select("order_id", F.lit(True).alias("_again")), "order_id", "left").withColumns({
+        "load_dttm": F.when(F.col("_again"), stamp).otherwise(F.col("load_dttm")),
+        ACTION: F.when(F.col("_again"), "update").otherwise("keep"),
+    })
+    made = batch.join(without_date.select("order_id"), "order_id", "left_anti").withColumns({
+        "order_created_date": F.lit(None).cast("date"), "load_dttm": stamp, ACTION: F.lit("insert")})
+    columns = [*WAREHOUSE_SCHEMAS["f_order"].fieldNames(), ACTION]
+    return merged.select(*columns).unionByName(kept.select(*columns)).unionByName(made.select(*columns))
+
+
+def load_facts(warehouse_dir: str, keyed: DataFrame, output_dir: str, ts: datetime) -> DataFrame:
+    """Upsert the fact of ``warehouse_dir`` from keyed orders and write it under ``output_dir``.
+
+    Beside it stand the fact keys that had several source rows, and the orders without a creation
+    date, which the next load reads so that it does not add them again.
+    """
+    spark = keyed.sparkSession
+    # Staged: the conflict report, the undated orders and the upsert all read it.
+    keyed = stage(keyed, f"{output_dir}/_stage", "keyed_orders")
+    write_table(fact_source_conflicts(keyed), output_dir, "fact_key_source_conflicts")
+    f_order = read_table(spark, warehouse_dir, "f_order")
+    recorded = table_path(warehouse_dir, "undated_orders")
+    known = scan_table(spark, recorded, UNDATED_ORDERS) if exists(spark, recorded) else None
+    undated = stage(undated_orders(f_order, keyed, known), output_dir, "undated_orders")
+    write_table(upsert_fact(f_order, keyed, ts, undated).drop(ACTION), output_dir, "f_order")
+    return read_table(spark, output_dir, "f_order")
 
 
 def load_changes(previous: dict[str, DataFrame], conformed: DataFrame, ts: datetime) -> DataFrame:
@@ -189,17 +247,9 @@ def warehouse_load(spark: SparkSession, extract_dir: str, warehouse_dir: str, ou
         write_table(new_dim, output_dir, dim.table)
         written[dim.table] = read_table(spark, output_dir, dim.table)
 
-    # staged: the conflict report and the fact upsert both read it, and it counts cheaply
-    keyed = stage(surrogate_lookup(loadable, written["d_craftsman"], written["d_product"], written["d_customer"]),
-                  f"{output_dir}/_stage", "keyed_orders")
-    write_table(fact_source_conflicts(keyed), output_dir, "fact_key_source_conflicts")
-    f_order = read_table(spark, warehouse_dir, "f_order")
-    merged = upsert_fact(f_order, keyed, ts)
-    write_table(merged.drop(ACTION), output_dir, "f_order")
-    return LoadResult(
-        output_dir, written["d_craftsman"], written["d_product"], written["d_customer"],
-        read_table(spark, output_dir, "f_order"),
-    )
+    keyed = surrogate_lookup(loadable, written["d_craftsman"], written["d_product"], written["d_customer"])
+    f_order = load_facts(warehouse_dir, keyed, output_dir, ts)
+    return LoadResult(output_dir, written["d_craftsman"], written["d_product"], written["d_customer"], f_order)
 
 
 def assign_new_customer_ids(conformed: DataFrame, d_customer: DataFrame) -> DataFrame:

@@ -148,6 +148,13 @@ DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 FACT_KEY = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
 FACT_UPDATES = ["order_completion_date", "order_status"]
 
+#: Source orders without a creation date, which no fact key can match, and the fact made from each.
+UNDATED_ORDERS = StructType([
+    StructField("order_id", LongType()), StructField("product_id", LongType()), StructField("craftsman_id", LongType()),
+    StructField("customer_id", LongType()), StructField("order_completion_date", DateType()),
+    StructField("order_status", StringType()), StructField("source_order_id", LongType()),
+])
+
 #: The four statuses the report counts one by one; any other value is "not done" only.
 STATUSES = ("created", "in progress", "delivery", "done")
 

@@ -21,8 +21,8 @@ from martforge.functions.columns import report_period
 from martforge.operators.upsert import ACTION, upsert_rows
 from martforge.plans.incremental import empty_mart
 from martforge.plans.report import customer_monthly_report
-from martforge.plans.warehouse import surrogate_lookup, upsert_fact
-from martforge.schemas import MART_KEY, MART_SCHEMA, TABLE_SCHEMAS, WAREHOUSE_SCHEMAS
+from martforge.plans.warehouse import surrogate_lookup, undated_orders, upsert_fact
+from martforge.schemas import MART_KEY, MART_SCHEMA, TABLE_SCHEMAS, UNDATED_ORDERS, WAREHOUSE_SCHEMAS
 from martforge.sources import feeds
 from martforge.sources.tables import exists, read_table, table_path
 
@@ -139,7 +139,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, work_dir: str, ts: da
                        max_files: int | None = None) -> DataFrame:
     """Apply keyed extract orders arriving as streams to the order fact, one upsert per batch.
 
-    Batch ``k`` is stamped ``ts + k seconds``. The dimensions are the given ones.
+    Batch ``k`` is stamped ``ts + k seconds``. The dimensions are the given ones. Each version of
+    the fact has the orders without a creation date seen so far beside it.
     """
     dims = {n: read_table(spark, data_dir, n) for n in ("d_craftsman", "d_product", "d_customer")}
     united = reduce(lambda a, b: a.unionByName(b), _extract_streams(spark, data_dir, max_files).values())
@@ -152,7 +153,12 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, work_dir: str, ts: da
             return
         stamp = ts + timedelta(seconds=batch_id)
         current = versions.current(initial, WAREHOUSE_SCHEMAS["f_order"])
-        versions.commit(batch_id, upsert_fact(current, batch, stamp).drop(ACTION), stamp)
+        done = versions.applied()
+        known = spark.read.schema(UNDATED_ORDERS).parquet(f"{versions.version_path(done[-1])}-undated") if done else None
+        recorded = f"{versions.version_path(batch_id)}-undated"
+        undated_orders(current, batch, known).write.mode("overwrite").parquet(recorded)
+        undated = spark.read.schema(UNDATED_ORDERS).parquet(recorded)
+        versions.commit(batch_id, upsert_fact(current, batch, stamp, undated).drop(ACTION), stamp)
 
     _run(keyed.writeStream.foreachBatch(apply), f"{work_dir}/_checkpoints/f_order")
     return versions.current(initial, WAREHOUSE_SCHEMAS["f_order"])

@@ -7,9 +7,9 @@ import pytest
 from martforge.operators.upsert import ACTION
 from martforge.plans import warehouse
 from martforge.sources.feeds import conformed_orders, loadable_orders
-from martforge.sources.tables import read_extract, read_warehouse
+from martforge.sources.tables import read_extract, read_warehouse, write_table
 from tests.compare import same_rows
-from tests.builders import ts
+from tests.builders import d, frame, ts
 
 TS = ts("2025-07-01 03:00:00")
 
@@ -28,3 +28,28 @@ def test_load_equals_lazy_composition(spark, data_root, scratch, folder):
     keyed = warehouse.surrogate_lookup(loadable, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     facts = warehouse.upsert_fact(before["f_order"], keyed, TS).drop(ACTION)
     assert same_rows(loaded.f_order, facts)
+
+
+def test_orders_without_a_date_make_one_fact_each(spark, scratch):
+    facts = frame(spark, "f_order", [(1, 5, 6, 7, None, None, "created", ts("2025-01-02 02:00:00"))])
+    keyed_schema = "product_id long, craftsman_id long, customer_id long, order_created_date date, order_completion_date date, order_status string, source_order_id long"
+    keyed = spark.createDataFrame([(5, 6, 7, None, None, "done", 90), (5, 6, 7, None, None, "done", 90), (5, 6, 7, None, None, None, None),
+                                   (5, 6, 7, d("2025-06-01"), None, "done", 91)], keyed_schema)
+    write_table(facts, f"{scratch}/before", "f_order")
+    first = warehouse.load_facts(f"{scratch}/before", keyed, f"{scratch}/first", TS)
+    assert sorted((str(r.order_created_date), str(r.order_status)) for r in first.collect()) == [
+        ("2025-06-01", "done"), ("None", "None"), ("None", "created"), ("None", "done")]
+    assert first.select("order_id").distinct().count() == 4
+
+    later = ts("2025-07-02 03:00:00")
+    again = warehouse.load_facts(f"{scratch}/first", keyed, f"{scratch}/second", later)
+    assert same_rows(again.drop("load_dttm"), first.drop("load_dttm"))
+    assert {r.order_id for r in again.where("load_dttm < '2025-07-02'").collect()} == {1}
+
+
+def test_replayed_load_adds_no_facts(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    first = warehouse.warehouse_load(spark, data, data, f"{scratch}/first", TS)
+    again = warehouse.warehouse_load(spark, data, f"{scratch}/first", f"{scratch}/second", ts("2025-07-02 03:00:00"))
+    for name, table in first.tables().items():
+        assert same_rows(again.tables()[name].drop("load_dttm"), table.drop("load_dttm"))

@@ -65,3 +65,15 @@ def test_fact_stream_in_one_batch_equals_one_upsert(spark, data_root, scratch):
     streamed = pipelines.stream_fact_upsert(spark, data, f"{scratch}/s", jobs.LOAD_STAMP)
     batch = jobs.fact_order_upsert(spark, data)
     assert same_rows(streamed.collect(), batch.collect())
+
+
+def test_fact_stream_in_several_batches_gives_the_same_facts(spark, data_root, scratch):
+    from martforge import jobs
+
+    data = f"{scratch}/data"
+    split_copy(spark, f"{data_root}/odd", data, EXTRACT_TABLES + WAREHOUSE_TABLES, set(feeds.ORDER_TABLE.values()))
+    streamed = pipelines.stream_fact_upsert(spark, data, f"{scratch}/s", jobs.LOAD_STAMP, max_files=1)
+    batch = jobs.fact_order_upsert(spark, data)
+    keys = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
+    assert same_rows(streamed.select(keys).collect(), batch.select(keys).collect())
+    assert streamed.select("order_id").distinct().count() == streamed.count()
