@@ -5,13 +5,12 @@ character to its last. A forward pass adds up the weights of all ways to reach e
 a backward pass then draws one way, piece by piece, in proportion to its weight. The draws depend
 only on the row's key and the place in the text, so any rerun gives the same pieces.
 
-Lattices are kept and shared between words; draws for all words of a batch are made together.
+Each distinct word of a batch gets one lattice; all lattices are filled, and all draws made, together.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -25,10 +24,10 @@ from martforge.llm.common import read_table
 
 #: Stands for a space at the start of a piece.
 SPACE = "▁"
-#: Lattice edges kept before the memory is cleared.
-KEPT_EDGES = 4_000_000
 #: Words whose pieces are drawn together.
-TOGETHER = 200_000
+TOGETHER = 500_000
+#: Shares of a way are whole multiples of two to the power of minus this, so that draws are exact.
+SHARE_BITS = 32
 
 
 class Vocabulary:
@@ -48,8 +47,23 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:]:
                 # Merge-based models rank their pieces; a piece of rank r weighs like the r-th word of a language.
                 self.pieces[piece] = (i, (2 - model.get_score(i)) ** (-1 / temperature))
-        self.longest = max(map(len, self.pieces))
         self.rare = (len(self.bytes_of) + 2.0) ** (-1 / temperature)
+        self._grow_trie()
+
+    def _grow_trie(self) -> None:
+        """A trie of all pieces: sorted ``steps`` (state and next character) lead to the states ``leads``."""
+        steps: dict[int, int] = {}
+        ends = {}
+        for text, found in self.pieces.items():
+            state = 0
+            for character in text:
+                state = steps.setdefault(state << 21 | ord(character), len(steps) + 1)
+            ends[state] = found
+        self.steps = np.array(sorted(steps), np.int64)
+        self.leads = np.array([steps[s] for s in self.steps.tolist()], np.int64)
+        # The piece that ends in each state, or -1, and the logarithm of its weight.
+        self.piece_at = np.array([ends.get(s, (-1, 1.0))[0] for s in range(len(steps) + 1)], np.int64)
+        self.weight_at = np.log([ends.get(s, (-1, 1.0))[1] for s in range(len(steps) + 1)])
 
 
 @lru_cache(maxsize=2)
@@ -57,90 +71,100 @@ def load_vocabulary(model_file: str, temperature: float = 1.0) -> Vocabulary:
     return Vocabulary(model_file, temperature)
 
 
-class Lattices(dict):
-    """Last lattice node of each word; nodes are added when a word is first met.
+class Lattices:
+    """The lattices of distinct words.
 
-    How a beginning can be cut does not depend on what follows, so words share the nodes of their
-    common beginnings. Node n holds the ways to end there. Their cumulative shares are stored as n
-    plus the share, in one sorted array, so that one binary search draws for many nodes at once.
+    There is one node for each character, the space before a word included: it holds the ways to
+    end there, and stands for the text up to it. Nodes are numbered by their place in the word, so
+    the forward pass fills one place of all words at a time.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.after: dict[int, int] = {}  # node by the one before it and its last character
-        # Per node: total weight of all ways, as a number and a power of two, and the node one character before.
-        self.weight, self.power, self.before = array("d", [1.0]), array("i", [0]), array("i", [0])
-        # Per way: cumulative share, piece, and the node where the piece starts.
-        self.shares, self.ids, self.starts = array("d", [1.0]), array("i", [0]), array("i", [0])
-
-    def __missing__(self, text: str) -> int:
-        node = 0
-        for end, character in enumerate(text, 1):
-            key = node << 21 | ord(character)
-            found = self.after.get(key)
-            if found is None:
-                found = self.after[key] = self._add(text, end, node)
-            node = found
-        self[text] = node
-        return node
-
-    def _add(self, text: str, end: int, before: int) -> int:
-        """A node for the first ``end`` characters of ``text``; the one before the last is ``before``."""
-        get, weight, power = self.vocabulary.pieces.get, self.weight, self.power
-        start, total, ways, scale = before, 0.0, [], power[before]
-        for at in range(end - 1, max(-1, end - 1 - self.vocabulary.longest), -1):
-            found = get(text[at:end])
-            if found and (at == 0 or text[at] != SPACE):
-                part = weight[start] * found[1]
-                total += part if power[start] == scale else part * 2.0 ** (power[start] - scale)
-                ways.append((total, found[0], start))
-            start = self.before[start]
-        if not ways:
-            # A character without a piece, or the mark for spaces itself, is spelled in bytes.
-            total = weight[before] * self.vocabulary.rare
-            ways.append((total, -ord(text[end - 1]), before))
-        node = len(weight)
-        self.shares.extend([node + share / total for share, _, _ in ways])
-        self.ids.extend([piece for _, piece, _ in ways])
-        self.starts.extend([start for _, _, start in ways])
-        small = total < 2.0**-500
-        weight.append(total * 2.0**500 if small else total)
-        power.append(scale - 500 if small else scale)
-        self.before.append(before)
-        return node
-
-
-@lru_cache(maxsize=1)
-def shared_lattices(vocabulary: Vocabulary) -> Lattices:
-    """One set of lattices for all tasks that a worker process runs."""
-    return Lattices(vocabulary)
-
-
-def _uniform(seeds: np.ndarray, step: int) -> np.ndarray:
-    """Numbers in [0, 1) that depend on nothing but the seed and the step."""
+    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
+        last = np.cumsum(lengths) - 1
+        place = np.arange(len(codes)) - np.repeat(last - lengths + 1, lengths)
+        order = np.argsort(place, kind="stable")
+        node = np.empty_like(order)
+        node[order] = np.arange(len(order))
+        #: Node of each word's last character.
+        self.last = node[last]
+
+        start, end, piece, weight = self._ways(vocabulary, codes, place)
+        by_node = np.argsort(node[end], kind="stable")
+        end, self.ids, weight = node[end[by_node]], piece[by_node], weight[by_node]
+        #: Node before each way, or -1 where the word begins.
+        self.starts = np.where(place[start] > 0, node[start - 1], -1)[by_node]
+
+        first = np.concatenate([[0], np.cumsum(np.bincount(end))[:-1]])
+        total = np.zeros(len(codes) + 1)  # the last entry, found at -1, stands for a word's beginning
+        node_edges = np.concatenate([[0], np.cumsum(np.bincount(place))])
+        way_edges = np.append(first, len(end))[node_edges]
+        for a, b, c, d in zip(node_edges.tolist(), node_edges[1:].tolist(), way_edges.tolist(), way_edges[1:].tolist()):
+            # Logarithms, as long words would underflow.
+            parts, heads = total[self.starts[c:d]] + weight[c:d], first[a:b] - c
+            highest = np.maximum.reduceat(parts, heads)
+            total[a:b] = highest + np.log(np.add.reduceat(np.exp(parts - highest[end[c:d] - a]), heads))
+
+        share = np.rint(np.exp(total[self.starts] + weight - total[end]) * 2**SHARE_BITS).astype(np.int64)
+        up_to = np.cumsum(share)
+        up_to = np.minimum(up_to - (up_to - share)[first][end], 2**SHARE_BITS)
+        up_to[np.append(first[1:], len(end)) - 1] = 2**SHARE_BITS
+        #: Cumulative share of each way among those of its node, and each node's first way.
+        self.shares, self.first = up_to, first
+
+    @staticmethod
+    def _ways(vocabulary: Vocabulary, codes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First character, last character, piece and weight of every piece found in the words."""
+        # The mark for spaces, if a text holds it itself, begins no piece.
+        start = np.flatnonzero((place == 0) | (codes != ord(SPACE)))
+        end, state, found = start, np.zeros(len(start), np.int64), []
+        while len(start):
+            step = state << 21 | codes[end]
+            at = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            alive = vocabulary.steps[at] == step
+            start, end, state = start[alive], end[alive], vocabulary.leads[at[alive]]
+            whole = vocabulary.piece_at[state] >= 0
+            found.append((start[whole], end[whole], vocabulary.piece_at[state[whole]], vocabulary.weight_at[state[whole]]))
+            inside = end + 1 < len(codes)
+            inside[inside] = place[end[inside] + 1] > 0
+            start, end, state = start[inside], end[inside] + 1, state[inside]
+        # A character where no piece ends is spelled in bytes; those of more than one byte are spelled later.
+        bare = np.ones(len(codes), bool)
+        for _, ends, _, _ in found:
+            bare[ends] = False
+        bare = np.flatnonzero(bare)
+        ids = np.where(codes[bare] < 128, np.array(vocabulary.byte_ids)[codes[bare] & 127], -codes[bare])
+        found.append((bare, bare, ids, np.full(len(bare), np.log(vocabulary.rare))))
+        # Long pieces come first, as they are drawn most.
+        return tuple(map(np.concatenate, zip(*found[::-1])))
+
+
+def _random(seeds: np.ndarray, step: int) -> np.ndarray:
+    """Whole numbers of ``SHARE_BITS`` bits that depend on nothing but the seed and the step."""
     x = seeds + np.uint64(0x9E3779B97F4A7C15 * (step + 1) & 0xFFFFFFFFFFFFFFFF)
     x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return (x ^ x >> np.uint64(31)) / np.float64(2**64) * (1 - 2**-50)
+    return ((x ^ x >> np.uint64(31)) >> np.uint64(64 - SHARE_BITS)).astype(np.int64)
 
 
-def draw(lattices: Lattices, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def draw(vocabulary: Vocabulary, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words in order, and the number of pieces of each; a negative id is a character."""
-    if len(lattices.shares) > KEPT_EDGES:
-        lattices.reset()
-    node = np.array([lattices[SPACE + w] for w in words], np.int64)
-    shares, ids, starts = (np.frombuffer(x, t) for x, t in ((lattices.shares, np.float64), (lattices.ids, np.int32), (lattices.starts, np.int32)))
-    active, steps, counts = np.arange(len(words)), [], np.zeros(len(words), np.int64)
+    # In order, words with common beginnings look up the same parts of the vocabulary.
+    numbers = {w: i for i, w in enumerate(sorted(set(words)))}
+    number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    lattices = Lattices(vocabulary, list(numbers))
+    node, active, steps, counts = lattices.last[number], np.arange(len(words)), [], np.zeros(len(words), np.int64)
     while len(active):
-        way = np.searchsorted(shares, node + _uniform(seeds[active], len(steps)), side="right")
-        steps.append((active, ids[way]))
+        way, drawn = lattices.first[node], _random(seeds[active], len(steps))
+        behind = np.flatnonzero(lattices.shares[way] <= drawn)
+        while len(behind):
+            way[behind] += 1
+            behind = behind[lattices.shares[way[behind]] <= drawn[behind]]
+        steps.append((active, lattices.ids[way]))
         counts[active] += 1
-        node = starts[way]
-        active, node = active[node > 0], node[node > 0].astype(np.int64)
+        node = lattices.starts[way]
+        active, node = active[node >= 0], node[node >= 0]
     # The last piece was drawn first.
     ends, out = counts.cumsum(), np.empty(counts.sum(), np.int64)
     for step, (at, pieces) in enumerate(steps):
@@ -148,7 +172,7 @@ def draw(lattices: Lattices, words: list[str], seeds: np.ndarray) -> tuple[np.nd
     return out, counts
 
 
-def encode(vocabulary: Vocabulary, lattices: Lattices, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+def encode(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
     """Piece ids for each text; ``keys`` seed the draws."""
     words, owners = [], []
     for text in texts:
@@ -159,7 +183,7 @@ def encode(vocabulary: Vocabulary, lattices: Lattices, texts: list[str], keys: n
     seeds = np.repeat(keys.astype(np.int64).view(np.uint64), owners) * np.uint64(0xD1342543DE82EF95) + place * np.uint64(0x2545F4914F6CDD1D)
     ids, counts = [], []
     for start in range(0, len(words), TOGETHER):
-        some, n = draw(lattices, words[start : start + TOGETHER], seeds[start : start + TOGETHER])
+        some, n = draw(vocabulary, words[start : start + TOGETHER], seeds[start : start + TOGETHER])
         ids.append(some)
         counts.append(n)
     ids = np.concatenate(ids) if ids else np.zeros(0, np.int64)
@@ -179,12 +203,11 @@ def decode(vocabulary: Vocabulary, ids: Iterable[int]) -> str:
 
 def _encoded(batches: Iterable[pa.RecordBatch], model_file: str, temperature: float) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(model_file, temperature)
-    lattices = shared_lattices(vocabulary)
     for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
+        for start in range(0, whole.num_rows, 1000):
+            batch = whole.slice(start, 1000)
             texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = encode(vocabulary, lattices, texts, batch["key"].to_numpy())
+            ids = encode(vocabulary, texts, batch["key"].to_numpy())
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch["id"], pieces], ["id", "pieces"])

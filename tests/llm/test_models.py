@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from martforge.llm.common import read_table
 from martforge.llm.language import document_languages
 from martforge.llm.packing import pack, pack_documents
-from martforge.llm.pieces import Lattices, decode, encode, encode_documents, load_vocabulary, decode_documents
+from martforge.llm.pieces import decode, encode, encode_documents, load_vocabulary, decode_documents
 from martforge.llm.topk import top_k
 from martforge.llm.url_filter import RULES, judge_urls
 
@@ -78,7 +78,7 @@ def test_pieces_are_drawn_by_their_weight():
                 walk(end, weight * w, (*cut, piece))
 
     walk(0, 1.0, ())
-    drawn = Counter(tuple(x.tolist()) for x in encode(vocabulary, Lattices(vocabulary), ["the"] * 20_000, np.arange(20_000)))
+    drawn = Counter(tuple(x.tolist()) for x in encode(vocabulary, ["the"] * 20_000, np.arange(20_000)))
     for cut, weight in ways.items():
         assert drawn[cut] / 20_000 == pytest.approx(weight / sum(ways.values()), abs=0.015)
     assert decode(vocabulary, next(iter(drawn))) == "the"
