@@ -84,7 +84,8 @@ class Lattices:
         codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
         last = np.cumsum(lengths) - 1
         place = np.arange(len(codes)) - np.repeat(last - lengths + 1, lengths)
-        order = np.argsort(place, kind="stable")
+        # Small numbers sort faster.
+        order = np.argsort(place.astype(np.min_scalar_type(lengths.max())), kind="stable")
         node = np.empty_like(order)
         node[order] = np.arange(len(order))
         #: Node of each word's last character.
