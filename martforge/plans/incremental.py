@@ -243,6 +243,14 @@ def read_mart(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MART_SCHEMA).parquet(path)
 
 
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The incomplete mart rows of ``folder``, without the names of their NULL columns, or none."""
+    path = table_path(folder, SET_ASIDE_TABLE)
+    if not exists(spark, path):
+        return empty_mart(spark)
+    return spark.read.schema(MART_SCHEMA).parquet(path)
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored load log of ``folder``, or an empty one."""
     path = table_path(folder, LOG_TABLE)
@@ -274,12 +282,15 @@ def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir:
     """One stored refresh cycle: read mart and log from ``state_dir`` (empty when None or
     absent), refresh against ``tables``, write the new mart and log under ``output_dir``.
 
+    Rows that an earlier cycle set aside are refreshed with the mart, so they keep their ids and
+    every row of the report is in one of the two new tables.
+
     A log without its mart raises: refreshing from an empty mart would keep only the customers
     changed since the log's mark.
     """
     if state_dir and exists(spark, table_path(state_dir, LOG_TABLE)) and not exists(spark, table_path(state_dir, MART_TABLE)):
         raise FileNotFoundError(f"{state_dir} has a load log but no {MART_TABLE}")
-    mart = read_mart(spark, state_dir) if state_dir else empty_mart(spark)
+    mart = read_mart(spark, state_dir).unionByName(read_set_aside(spark, state_dir)) if state_dir else empty_mart(spark)
     log = read_log(spark, state_dir) if state_dir else empty_log(spark)
     refresh = plan_refresh(tables, mart, log, f"{output_dir}/_stage")
     return store_refresh(spark, refresh, log, output_dir)

@@ -45,6 +45,21 @@ def test_catch_up_logs_each_run_and_ends_at_the_full_report(spark, data_root, sc
     assert sorted(again) == sorted(logged)
 
 
+def test_incomplete_rows_of_untouched_customers_stay_set_aside(spark, data_root, scratch):
+    w = read_warehouse(spark, f"{data_root}/sf0.001")
+    incomplete, touched = [r[0] for r in w["f_order"].select("customer_id").distinct().orderBy("customer_id").limit(2).collect()]
+    is_incomplete = F.col("customer_id") == incomplete
+    w["d_customer"] = w["d_customer"].withColumn("customer_address", F.when(~is_incomplete, F.col("customer_address")))
+    incremental.refresh_tables(spark, w, None, f"{scratch}/a")
+    later = F.when(F.col("customer_id") == touched, F.lit(datetime(2025, 8, 1)).cast("timestamp_ntz")).otherwise(F.col("load_dttm"))
+    w["d_customer"] = w["d_customer"].withColumn("load_dttm", later)
+    mart = incremental.refresh_tables(spark, w, f"{scratch}/a", f"{scratch}/b")
+    before, after = (incremental.read_set_aside(spark, f"{scratch}/{x}") for x in "ab")
+    assert before.where(is_incomplete).count() > 0 and same_rows(after.collect(), before.collect())
+    full = customer_monthly_report(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"])
+    assert same_rows(mart.unionByName(after).select(*REPORT_COLUMNS).collect(), full.collect())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_change_detection_matches_the_star_filter(spark, data_root, folder):
     from martforge.functions.columns import any_newer, greatest_stamp
