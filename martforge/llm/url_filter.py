@@ -5,12 +5,19 @@ is drawn towards that of the registered domain, the domain's towards that of its
 suffix's towards the overall rate, by beta-binomial priors whose weight is estimated from how
 much the rates differ. A page is blocked only if even the lower bound of its host's posterior
 rate is above the limit.
+
+The suffix of a host is the longest public suffix that it ends with, such as ``co.uk``, by the rules
+in ``public_suffixes.txt``; where none fits, it is the last label. The registered domain has one
+label more.
 """
 
 from __future__ import annotations
 
 import string
+from functools import lru_cache
+from importlib import resources
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +54,30 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+@lru_cache(maxsize=1)
+def public_suffixes() -> frozenset[str]:
+    """The rules for suffixes of several labels, international names also in their ASCII form."""
+    lines = resources.files("martforge.llm").joinpath("public_suffixes.txt").read_text("utf-8").splitlines()
+    rules = [line for line in lines if not line.startswith("//")]
+    return frozenset(rules + [rule.encode("idna").decode() for rule in rules if not rule.isascii()])
+
+
+def registered_domain(host: str, rules: frozenset[str]) -> tuple[str, str]:
+    """Registered domain and public suffix of a host; a port or closing dot belongs to neither."""
+    labels = host.partition(":")[0].rstrip(".").split(".")
+    start = len(labels) - 1
+    for i in range(len(labels) - 1):
+        rest = ".".join(labels[i + 1 :])
+        name = f"{labels[i]}.{rest}"
+        if "!" + name in rules:
+            start = i + 1
+            break
+        if name in rules or "*." + rest in rules:
+            start = i
+            break
+    return ".".join(labels[max(start - 1, 0) :]), ".".join(labels[start:])
+
+
 def _prior_weight(groups: DataFrame) -> float:
     """How many labelled pages the prior is worth, from the spread of the groups' rates (moments)."""
     row = groups.where("n > 0").agg(
@@ -66,10 +97,16 @@ def host_reputation(pages: DataFrame, z: float = 1.645) -> DataFrame:
     Hosts without labelled pages get the rate of their domain or suffix. Without any label the
     overall rate is taken as one half with a wide bound, so nothing is blocked.
     """
+    rules = public_suffixes()
+
+    @F.pandas_udf("domain string, suffix string")
+    def split(host: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([registered_domain(h, rules) for h in host], columns=["domain", "suffix"])
+
     hosts = (
         pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("name", split("host"))
+        .select("host", "n", "bad", "name.*")
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))

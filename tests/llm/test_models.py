@@ -14,7 +14,7 @@ from martforge.llm.language import document_languages
 from martforge.llm.packing import pack, pack_documents
 from martforge.llm.pieces import decode, encode, encode_documents, load_vocabulary, decode_documents
 from martforge.llm.topk import top_k
-from martforge.llm.url_filter import RULES, judge_urls
+from martforge.llm.url_filter import RULES, judge_urls, public_suffixes, registered_domain
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "Straße\n\tπ ▁ marked ▁▁", "😀 <|endoftext|> <0x41>", "word " * 900, "x" * 3000]
 
@@ -110,3 +110,15 @@ def test_url_rules_and_reputation(spark):
     assert (out[1].host, out[1].path, out[3].path, out[5].host, out[6].path) == ("www.example.com", "/en/1", "/es/", "", "")
     assert {out[i].verdict for i in range(101, 300, 2)} == {"block"} and {out[i].verdict for i in range(100, 300, 2)} == {"allow"}
     assert judge_urls(spark.createDataFrame(pages, "page_id long, url string").limit(0), outcomes, RULES).count() == 0
+
+
+def test_hosts_under_suffixes_of_several_labels_have_their_own_domain(spark):
+    names = {"a.shop.co.uk": "shop.co.uk", "shop.com.au:8080": "shop.com.au", "co.uk": "co.uk", "x.y.example.com.": "example.com", "localhost": "localhost",
+             "": "", "a.b.any.ck": "b.any.ck", "a.www.ck": "www.ck", "a.b.unlisted": "b.unlisted"}
+    assert {h: registered_domain(h, public_suffixes())[0] for h in names} == names
+    # Made-up sites: one has only bad pages, on many hosts, and forty others only good ones.
+    pages = [(i, f"http://h{i % 40}.{'bad' if i % 2 else f'good{i % 80}'}.co.uk/{i}") for i in range(800)]
+    new = [(900, "http://new.bad.co.uk/"), (901, "http://new.good2.co.uk/")]
+    outcomes = spark.createDataFrame([(i, i % 2) for i, _ in pages], "id long, bad int")
+    out = {r.id: r.verdict for r in judge_urls(spark.createDataFrame(pages + new, "page_id long, url string"), outcomes, RULES).collect()}
+    assert (out[900], out[901]) == ("block", "allow")
