@@ -11,6 +11,7 @@ Each distinct word of a batch gets one lattice; all lattices are filled, and all
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -47,6 +48,7 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:]:
                 # Merge-based models rank their pieces; a piece of rank r weighs like the r-th word of a language.
                 self.pieces[piece] = (i, (2 - model.get_score(i)) ** (-1 / temperature))
+        self.spelled = pa.array(self.bytes_of, pa.large_binary())
         self.rare = (len(self.bytes_of) + 2.0) ** (-1 / temperature)
         self._grow_trie()
 
@@ -202,7 +204,16 @@ def decode(vocabulary: Vocabulary, ids: Iterable[int]) -> str:
     return b"".join(map(vocabulary.bytes_of.__getitem__, ids))[1:].decode()
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], model_file: str, temperature: float) -> Iterator[pa.RecordBatch]:
+def _texts(vocabulary: Vocabulary, pieces: pa.ListArray) -> list[memoryview]:
+    """The encoded text of every row, in bytes."""
+    _, ends, data = vocabulary.spelled.take(pieces.flatten()).buffers()
+    rows = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())]).astype(np.int64)
+    cuts = np.frombuffer(ends, np.int64)[rows].tolist() if len(pieces) else []
+    # The first piece begins with a space that is not in the text.
+    return [memoryview(data)[a + 1 : b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], model_file: str, temperature: float, digest: bool) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(model_file, temperature)
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
@@ -211,13 +222,16 @@ def _encoded(batches: Iterable[pa.RecordBatch], model_file: str, temperature: fl
             ids = encode(vocabulary, texts, batch["key"].to_numpy())
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["id"], pieces], ["id", "pieces"])
+            columns = {"id": batch["id"], "pieces": pieces}
+            if digest:
+                columns["decoded_crc32"] = pa.array(map(zlib.crc32, _texts(vocabulary, pieces)), pa.int64())
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decoded(batches: Iterable[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(model_file)
     for batch in batches:
-        texts = pa.array((decode(vocabulary, x.as_py()) for x in batch["pieces"]), pa.string())
+        texts = pa.array((str(x, "utf-8") for x in _texts(vocabulary, batch["pieces"])), pa.string())
         yield pa.RecordBatch.from_arrays([batch["id"], texts], ["id", "text"])
 
 
@@ -226,16 +240,18 @@ def _model_file(tokenizer_dir: str | None) -> str:
 
 
 def encode_documents(docs: DataFrame, seed: int = 0, temperature: float = 1.0, tokenizer_dir: str | None = None,
-                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", digest: bool = False) -> DataFrame:
     """``id, pieces``: one sampled segmentation per row, as vocabulary ids.
 
     A higher ``temperature`` makes rare cuts likelier. The row's id and ``seed`` fix the draws, so
     repeated rows get equal pieces; null ids share one key. A null text is encoded as an empty
-    one: a single space piece. The vocabulary must exist on every worker.
+    one: a single space piece. With ``digest``, the pieces are decoded again and ``decoded_crc32`` is
+    the crc32 of that text, to compare with the source's. The vocabulary must exist on every worker.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(F.col(id_column).cast("long"), F.lit(seed)).alias("key"),
                          F.col(text_column).alias("text"))
-    return source.mapInArrow(partial(_encoded, model_file=_model_file(tokenizer_dir), temperature=temperature), "id long, pieces array<int>")
+    encoded = partial(_encoded, model_file=_model_file(tokenizer_dir), temperature=temperature, digest=digest)
+    return source.mapInArrow(encoded, "id long, pieces array<int>" + ", decoded_crc32 long" * digest)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -244,5 +260,5 @@ def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sampled segmentation of every document."""
-    return encode_documents(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """A sampled segmentation of every document, and the digest of the text decoded from it."""
+    return encode_documents(read_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("id", "doc_id")

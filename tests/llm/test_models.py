@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from martforge.llm.common import read_table
 from martforge.llm.language import document_languages
 from martforge.llm.packing import pack, pack_documents
-from martforge.llm.pieces import decode, encode, encode_documents, load_vocabulary, decode_documents
+from martforge.llm.pieces import decode, encode, document_pieces, encode_documents, load_vocabulary, decode_documents
 from martforge.llm.topk import top_k
 from martforge.llm.url_filter import RULES, judge_urls, public_suffixes, registered_domain
 
@@ -65,6 +65,12 @@ def test_sampled_pieces_decode_to_the_text(spark):
     assert {r.id: r.text for r in decode_documents(encoded).collect()} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
 
 
+def test_every_document_is_decoded_to_its_text(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want = {r.doc_id: zlib.crc32((r.text or "").encode()) for r in read_table(spark, folder, "documents").collect()}
+    assert {r.doc_id: r.decoded_crc32 for r in document_pieces(spark, folder).collect()} == want
+
+
 def test_pieces_are_drawn_by_their_weight():
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ways, word = Counter(), "▁the"
