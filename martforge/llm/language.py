@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -23,6 +23,8 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Scores of unknown words that are remembered before the memory is cleared.
 REMEMBERED = 200_000
+#: Hashes of ids are taken modulo this number to draw a sample.
+DRAWS = 1 << 40
 
 
 def words_of(text: str | None) -> list[str]:
@@ -115,24 +117,41 @@ class WordScores(dict):
         return self.model.langs[best], float(chances[best] / chances.sum())
 
 
+def labelled_sample(docs: DataFrame, max_docs: int, lang_column: str = "lang", text_column: str = "text",
+                    id_column: str = "doc_id") -> DataFrame:
+    """``lang, text`` of about ``max_docs`` documents of each language, or of all if it has fewer.
+
+    They are spread evenly by a hash of their id. Rows without a language or text are left out.
+    """
+    labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
+    large = labelled.groupBy(lang_column).count().where(F.col("count") > max_docs).collect()
+    if large:
+        limits = F.create_map(*[x for lang, n in large for x in (F.lit(lang), F.lit(DRAWS * max_docs // n).cast("long"))])
+        limit = F.coalesce(F.try_element_at(limits, F.col(lang_column)), F.lit(DRAWS))
+        labelled = labelled.where(F.pmod(F.xxhash64(id_column), F.lit(DRAWS)) < limit)
+    return labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
+
+
 def train(docs: DataFrame, max_docs: int = 5_000, max_words: int = 60_000, lang_column: str = "lang",
           text_column: str = "text", id_column: str = "doc_id") -> LanguageModel:
-    """Learn from about ``max_docs`` labelled documents, spread evenly by a hash of their id.
+    """Learn from about ``max_docs`` labelled documents of each language.
 
-    The model keeps the ``max_words`` most frequent pairs of language and word, so its size does
-    not depend on the corpus. Rows without a language or text are left out; without any labelled
-    row the model knows no language.
+    The model keeps ``max_words`` pairs of language and word, so its size does not depend on the
+    corpus. They are taken in turn from all languages, the most frequent words first, so a rare
+    language keeps its words beside a common one. Without any labelled row the model knows no
+    language.
     """
-    labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    share = max_docs / max(max_docs, labelled.select(id_column).count())
-    sample = labelled.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = (
-        sample.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
+        labelled_sample(docs, max_docs, lang_column, text_column, id_column)
         .mapInArrow(_count_words, "lang string, word string, n long")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "word")
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(F.col("place") <= max_words)
+        .orderBy("place", "lang")
         .limit(max_words)
+        .select("lang", "word", "n")
     )
     return LanguageModel([tuple(r) for r in counts.collect()])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martforge.llm.common import read_table
-from martforge.llm.language import document_languages
+from martforge.llm.language import document_languages, train
 from martforge.llm.packing import pack, pack_documents
 from martforge.llm.pieces import decode, encode, document_pieces, encode_documents, load_vocabulary, decode_documents
 from martforge.llm.topk import top_k
@@ -26,6 +26,14 @@ def test_held_out_languages(spark, data_root):
     assert len(held) > 100 and sum(r.lang_pred == truth[r.doc_id] for r in held) >= 0.98 * len(held)
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    # Made-up texts: one Spanish document among a thousand English ones.
+    rows = [(i, f"the house of the {'abcdefghij'[i % 10] * 3}", "en") for i in range(1000)] + [(1000, "la casa", "es")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(docs, max_docs=50, max_words=8)
+    assert model.langs == ["en", "es"] and {"the", "la", "casa"} <= set(model.words[0])
+
+
 def test_pieces_of_packed_documents(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id")], "doc_id long, text string").coalesce(1)
     rows = pack_documents(docs).collect()
