@@ -117,6 +117,27 @@ class WordScores(dict):
         return self.model.langs[best], float(chances[best] / chances.sum())
 
 
+class Likeness(dict):
+    """How usual a word's three-letter parts are in one language: their mean log frequency."""
+
+    def __init__(self, model: LanguageModel, lang: str):
+        self.rows, logs = model.parts[2]
+        self.logs = logs[:, model.langs.index(lang)].tolist()
+        self.rarest = min(self.logs)
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > REMEMBERED:
+            self.clear()
+        parts = _parts(word, 3)
+        self[word] = value = sum(self.logs[self.rows[p]] if p in self.rows else self.rarest for p in parts) / len(parts)
+        return value
+
+    def of(self, text: str) -> float:
+        """The mean over all words, so long texts get no higher or lower values than short ones."""
+        words = words_of(text)
+        return sum(map(self.__getitem__, words)) / max(1, len(words))
+
+
 def labelled_sample(docs: DataFrame, max_docs: int, lang_column: str = "lang", text_column: str = "text",
                     id_column: str = "doc_id") -> DataFrame:
     """``lang, text`` of about ``max_docs`` documents of each language, or of all if it has fewer.
@@ -156,19 +177,45 @@ def train(docs: DataFrame, max_docs: int = 5_000, max_words: int = 60_000, lang_
     return LanguageModel([tuple(r) for r in counts.collect()])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def likeness_limits(docs: DataFrame, model: LanguageModel, margin: float = 1.2, least_docs: int = 20, max_docs: int = 1_000,
+                    **columns: str) -> dict[str, float]:
+    """The likeness below which a text is in none of the learned languages, for each of them.
+
+    It lies ``margin`` below the median of the language's labelled documents: the parts of such a
+    text are over three times rarer. Languages with fewer than ``least_docs`` documents say too
+    little about what is usual and get no limit.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def likeness(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        usual = {lang: Likeness(shared.value, lang) for lang in shared.value.langs}
+        for langs, texts in batches:
+            yield pd.Series([usual[x].of(t) if x in usual and words_of(t) else None for x, t in zip(langs, texts)], dtype="float64")
+
+    sample = labelled_sample(docs, max_docs, **columns).select("lang", likeness("lang", "text").alias("likeness"))
+    medians = sample.groupBy("lang").agg(F.count("likeness").alias("n"), F.percentile_approx("likeness", 0.5).alias("median"))
+    return {r.lang: r.median - margin for r in medians.where(F.col("n") >= least_docs).collect()}
+
+
+def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", limits: dict[str, float] | None = None) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``lang_pred`` and ``score``.
 
     ``score`` is the predicted language's probability among those learned. Texts that are null or
-    have no letters are ``und`` with score 0. Only the text is looked at, row by row, so repeated
+    have no letters are ``und`` with score 0, and so are those less like their language than its
+    limit, if ``limits`` are given (see :func:`likeness_limits`). Only the text is looked at, row by row, so repeated
     rows get equal answers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = shared.value.scorer()
+        usual = {lang: Likeness(shared.value, lang) for lang in limits or {}}
         for batch in texts:
-            yield pd.DataFrame([scores.predict(t) for t in batch], columns=["lang_pred", "score"])
+            found = [scores.predict(t) for t in batch]
+            if limits:
+                found = [(UNKNOWN, 0.0) if x in usual and usual[x].of(t) < limits[x] else (x, score) for t, (x, score) in zip(batch, found)]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     # Marked so that a filter on the prediction does not run it a second time.
     answer = F.pandas_udf(predict, StructType().add("lang_pred", StringType()).add("score", DoubleType())).asNondeterministic()
