@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,20 +35,12 @@ from martforge.llm.common import read_table, stored
 NO_ID = -(1 << 63)
 #: Bytes of text whose anchors are looked for at once.
 TOGETHER = 1 << 22
-#: Distinct words whose hashes a worker remembers before it starts anew.
-REMEMBERED = 1 << 20
 #: Distinct passages of one anchor above which each window is filed under itself.
 CROWDED = 4096
 #: Windows, repeats included, for each shard.
 SHARD_WINDOWS = 1 << 19
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * np.uint64(0x9E3779B97F4A7C15)
     return values ^ values >> np.uint64(32)
@@ -67,11 +60,11 @@ def _rolling(values: np.ndarray, length: int, join: Callable) -> np.ndarray:
     return join(values[:-rest], values[rest:]) if rest else values
 
 
-def _anchored(texts: list[bytes], hashes: _Hashes, window: int) -> np.ndarray:
+def _anchored(texts: list[bytes], window: int) -> np.ndarray:
     """Rows of text number, first window, number of windows, anchor, and a hash of the words they span."""
     words = [t.split() for t in texts]
     sizes = np.array([len(w) for w in words])
-    whole = np.fromiter((hashes[x] for w in words for x in w), np.uint64, sizes.sum())
+    whole = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
     if len(whole) < window:
         return np.zeros((0, 5), np.int64)
     shingle = max(1, window * 3 // 8)
@@ -100,7 +93,6 @@ def _anchored(texts: list[bytes], hashes: _Hashes, window: int) -> np.ndarray:
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
     for batch in batches:
         texts = [x.as_py() or b"" for x in batch["text"]]
         ids, versions = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "version"))
@@ -108,9 +100,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for at, text in enumerate(texts, 1):
             size += len(text)
             if size > TOGETHER or at == len(texts):
-                if len(hashes) > REMEMBERED:
-                    hashes.clear()
-                found = _anchored(texts[start:at], hashes, window)
+                found = _anchored(texts[start:at], window)
                 columns = [ids[start + found[:, 0]], versions[start + found[:, 0]], *found[:, 1:].T]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "version", "first", "n", "anchor", "span"])
                 start, size = at, 0

@@ -31,30 +31,35 @@ RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 TILES = pa.list_(pa.struct([("size", pa.int64()), ("at", pa.int64()), ("before", pa.int64()), ("words", pa.binary())]))
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return values ^ values >> np.uint64(29)
 
 
 def _boundaries(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Per octave, the boundaries whose block of words comes again one period later, twice in a row."""
+    """Per octave, the boundaries whose block of words comes again one period later, twice in a row.
+
+    Those in the midst of a run with a shorter period, found before, are left out: periods made of it are no news.
+    """
     hashes, size = _mixed(words), 1
+    periods = np.zeros(len(words), np.int64)  # found so far, by boundary
     while LEAST_PERIODS * size <= longest:
-        # Place i is compared with the one boundary that lies one period of this octave before it.
+        # Place i + size is compared with the one boundary that lies one period of this octave before it.
         again = hashes[size:] == np.repeat(hashes[::size], size)[: len(hashes) - size]
         twice = np.zeros(len(again), bool)
         twice[size:] |= again[:-size]
         twice[:-size] |= again[size:]
-        yield size, np.unique(np.nonzero(again & twice)[0] // size * size)
+        places = np.nonzero(again & twice)[0]
+        number, first = np.unique(places // size, return_index=True)
+        at, known = number * size, periods[number]
+        inside = (known > 0) & (at + size + known < len(hashes))
+        for block in (at, at + size):
+            inside[inside] = hashes[block[inside]] == hashes[(block + known)[inside]]
+        number, first = number[~inside], first[~inside]
+        periods[number] = places[first] - number * size + size
+        yield size, number * size
         hashes = _mixed(hashes[:-size] + _mixed(hashes[size:] + np.uint64(size)))
+        periods = periods[::2].copy()
         size *= 2
 
 
@@ -66,9 +71,8 @@ def _tiles(texts: list[bytes]) -> list[list[dict] | None]:
     """
     parts, starts, end, longest = [], [], 0, 0
     for text in texts:
-        numbers = _Numbers()
         words = text.split()
-        found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map({}.setdefault, words, range(len(words))), np.int64, len(words))  # a word's first place
         step = 1 << max(0, (len(words) // LEAST_PERIODS).bit_length() - 1)
         gap = step - end % step
         parts += [-np.arange(end + 1, end + gap + 1), found]
