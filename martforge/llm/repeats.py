@@ -102,7 +102,8 @@ def _scan(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.Re
             if size > 4 * TOGETHER or at == len(texts):
                 tiles += _tiles(texts[start:at])
                 start, size = at, 0
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(tiles, TILES)], ["row", "tiles"])
+        whole = [None if tile else b" ".join(text.split()).decode() for text, tile in zip(texts, tiles)]
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(tiles, TILES), pa.array(whole, pa.string())], ["row", "tiles", "collapsed"])
 
 
 def z_function(words: list) -> list[int]:
@@ -159,15 +160,16 @@ def _stitched(fragments: DataFrame) -> DataFrame:
 
 
 def periodic_runs(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Every row of ``docs`` as ``row``, with its ``runs``: start, length and period, in words from 0.
+    """Every row of ``docs`` as ``row``, with its ``runs`` (start, length and period, in words from 0) and ``collapsed``.
 
     A run is a stretch of words with smallest period ``period``, at least four periods and six
-    words long, that cannot be made longer. Runs are sorted by start, then period. Words are split
-    at ASCII white space and compared exactly. Null and empty texts have no runs; repeated rows
-    are searched each on their own; an empty table gives an empty table.
+    words long, that cannot be made longer. Runs are sorted by start, then period. The collapsed text
+    has single spaces and one period left of each run. Words are split at ASCII white space and
+    compared exactly. Null and empty texts have no runs and collapse to empty ones; repeated rows are
+    searched each on their own; an empty table gives an empty table.
     """
     whole = docs.select(F.struct("*").alias("row"))
-    columns = StructType([*whole.schema, *StructType.fromDDL("tiles array<struct<size: bigint, at: bigint, before: bigint, words: binary>>")])
+    columns = StructType([*whole.schema, *StructType.fromDDL("tiles array<struct<size: bigint, at: bigint, before: bigint, words: binary>>, collapsed string")])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _scan(batches, text_column)
@@ -182,12 +184,13 @@ def periodic_runs(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
     found = tiled.select("place", "row").join(_stitched(fragments), "place", "left")
     none = F.array().cast(RUNS)
-    return scanned.where(F.col("tiles").isNull()).select("row", none.alias("runs")).unionByName(
-        found.select("row", F.coalesce("runs", none).alias("runs")))
+    found = found.select("row", F.coalesce("runs", none).alias("runs"))
+    return scanned.where(F.col("tiles").isNull()).select("row", none.alias("runs"), "collapsed").unionByName(
+        found.select("row", "runs", _collapsed(F.col("row")[text_column], "runs").alias("collapsed")))
 
 
 @F.pandas_udf(StringType())
-def collapsed(text: pd.Series, runs: pd.Series) -> pd.Series:
+def _collapsed(text: pd.Series, runs: pd.Series) -> pd.Series:
     """The text's words, joined by single spaces, with one period left of each run."""
     out = []
     for whole, found in zip(text, runs):
@@ -211,8 +214,8 @@ def document_runs(docs: DataFrame) -> DataFrame:
         WHEN a.length * b.period > b.length * a.period THEN -1 WHEN a.length * b.period < b.length * a.period THEN 1
         WHEN a.start < b.start THEN -1 WHEN a.start > b.start THEN 1 ELSE int(sign(a.period - b.period)) END)""")
     listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
-    return found.select("row", "runs", F.try_element_at(best, F.lit(1)).alias("best")).select(
+    return found.select("row", "runs", "collapsed", F.try_element_at(best, F.lit(1)).alias("best")).select(
         "row.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
-        F.sha2(collapsed("row.text", "runs").cast("binary"), 256).alias("collapsed_sha256"))
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from martforge.llm.repeats import collapsed, document_runs, periodic_runs
+from martforge.llm.repeats import document_runs, periodic_runs
 
 
 def plain_runs(words):
@@ -44,13 +44,13 @@ def made_up_texts():
 def test_runs_equal_a_plain_search(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(5)
-    rows = periodic_runs(docs).select("row.id", "runs", collapsed("row.text", "runs").alias("kept")).collect()
+    rows = periodic_runs(docs).select("row.id", "runs", "collapsed").collect()
     assert len(rows) == len(texts)
     for r in rows:
         words = (texts[r.id] or "").split()
         expected = plain_runs(words)
         assert [tuple(x) for x in r.runs] == expected, texts[r.id]
-        assert r.kept == plain_collapsed(words, expected)
+        assert r.collapsed == plain_collapsed(words, expected)
 
 
 def test_digests(spark):
