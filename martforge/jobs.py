@@ -17,7 +17,7 @@ from martforge.functions import columns as cols
 from martforge.operators import checks
 from martforge.operators.ranking import row_number_within, sorted_positions
 from martforge.operators.upsert import ACTION
-from martforge.plans import incremental, report, warehouse
+from martforge.plans import incremental, repair, report, warehouse
 from martforge.plans import star
 from martforge.schemas import (CUSTOMER, EMPTY_LOG_MARK, MART_NOT_NULL, ORDERS19, ORDERS19_COLUMNS,
                                REPORT_SCHEMA)
@@ -205,6 +205,13 @@ def warehouse_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                                              second.d_customer)
 
 
+def warehouse_merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract, then merge dimension rows of equal natural key and drop the orders they doubled."""
+    loaded = _load(spark, data_dir, data_dir, LOAD_STAMP, "load")
+    w = repair.merge_duplicates(spark, loaded.folder, new_work_dir(spark, "repair"))
+    return warehouse.facts_with_natural_keys(w["f_order"], w["d_craftsman"], w["d_product"], w["d_customer"])
+
+
 def warehouse_load_changes(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
     """Rows the load inserts, updates and keeps in each warehouse table."""
     loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))

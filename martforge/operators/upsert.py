@@ -118,16 +118,16 @@ def update_from(target: DataFrame, updates: DataFrame, keys: list[str], cols: li
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, keys: list[str], id_col: str,
-                null_safe: bool = True) -> DataFrame:
+                null_safe: bool = True, used_ids: DataFrame | None = None) -> DataFrame:
     """Insert-or-overwrite whole rows by key: matched rows keep their id and take every other
     column of the new row; new keys get new ids; other target rows stay.
 
-    ``rows`` has the target's columns except ``id_col`` and one row per key. Output carries
-    ``_action``.
+    ``rows`` has the target's columns except ``id_col`` and one row per key. New ids are above those
+    of ``used_ids``, by default the target. Output carries ``_action``.
     """
     cols = [c for c in rows.columns if c not in keys]
     return merge_upsert(target, rows, keys, cols, id_col, ts=None, stamp_col=None,
-                        touch="always", null_safe=null_safe)
+                        touch="always", null_safe=null_safe, used_ids=used_ids)
 
 
 def changed_rows(merged: DataFrame) -> DataFrame:

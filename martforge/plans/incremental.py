@@ -38,6 +38,8 @@ from martforge.sources.tables import conform_to, exists, stage, table_path, writ
 MART_TABLE = "customer_report_datamart"
 SET_ASIDE_TABLE = "customer_report_datamart_set_aside"
 LOG_TABLE = "load_dates_customer_report_datamart"
+#: Customers whose report rows a repair made wrong, for the next refresh.
+TO_RECOMPUTE = "customers_to_recompute"
 
 
 def empty_mart(spark: SparkSession) -> DataFrame:
@@ -194,12 +196,21 @@ class Refresh:
         return self.rows.join(which, "customer_id", "left_semi")
 
 
+def without_vanished_rows(mart: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """``mart`` without those rows of ``customers`` that are not in their recomputed ``rows``."""
+    keys = rows.select(*[F.col(k).alias(f"_{k}") for k in MART_KEY])
+    still = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in MART_KEY])
+    return mart.join(customers, "customer_id", "left_anti").unionByName(
+        mart.join(customers, "customer_id", "left_semi").join(keys, still, "left_semi"))
+
+
 def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str,
-                 mark: datetime | None = None) -> Refresh:
+                 mark: datetime | None = None, recompute: DataFrame | None = None) -> Refresh:
     """Plan one refresh of ``mart`` against the warehouse ``tables``.
 
     The mark is read from ``log`` unless given. The affected customers are staged under
-    ``work_dir``; everything else stays lazy.
+    ``work_dir``; everything else stays lazy. Customers listed in ``recompute`` (``customer_id``) are
+    recomputed as well, and lose the rows that their facts no longer yield.
     """
     f_order, d_customer = tables["f_order"], tables["d_customer"]
     d_product, d_craftsman = tables["d_product"], tables["d_craftsman"]
@@ -209,7 +220,11 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
         mark = latest["mark"] or datetime.fromisoformat(EMPTY_LOG_MARK)
     next_id = (latest["last_id"] or 0) + 1
     touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark)
-    per_customer = stage(touched_customers(touched), work_dir, "touched_customers")
+    found = touched_customers(touched)
+    if recompute is not None:
+        found = found.unionByName(recompute.select("customer_id"), allowMissingColumns=True).groupBy("customer_id").agg(
+            F.max("last_touched").alias("last_touched"))
+    per_customer = stage(found, work_dir, "touched_customers")
     customers = stage(affected_customers(per_customer, mart), work_dir, "affected_customers")
     if customers.isEmpty():
         # nothing touched since the mark: the mart stays as it is and no mark is logged
@@ -220,7 +235,8 @@ def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame,
         customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers),
         work_dir, "recomputed_rows",
     )
-    merged = upsert_rows(mart, rows, MART_KEY, "id", null_safe=True)
+    current = mart if recompute is None else without_vanished_rows(mart, rows, recompute)
+    merged = upsert_rows(current, rows, MART_KEY, "id", null_safe=True, used_ids=mart)
     newest = customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
     log_rows = conform_to(newest.select(F.lit(next_id).cast("bigint").alias("id"), "load_dttm"), LOG_SCHEMA)
     return Refresh(mark, customers, rows, merged, log_rows)
@@ -277,13 +293,20 @@ def store_refresh(spark: SparkSession, refresh: Refresh, log: DataFrame, output_
     return read_mart(spark, output_dir)
 
 
+def customers_to_recompute(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The customers that a repair of the warehouse in ``folder`` left for the next refresh, if any."""
+    path = table_path(folder, TO_RECOMPUTE)
+    return spark.read.schema("customer_id bigint").parquet(path) if exists(spark, path) else None
+
+
 def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str | None,
                    output_dir: str) -> DataFrame:
     """One stored refresh cycle: read mart and log from ``state_dir`` (empty when None or
     absent), refresh against ``tables``, write the new mart and log under ``output_dir``.
 
     Rows that an earlier cycle set aside are refreshed with the mart, so they keep their ids and
-    every row of the report is in one of the two new tables.
+    every row of the report is in one of the two new tables. Customers that a repair listed in
+    ``state_dir`` are recomputed too.
 
     A log without its mart raises: refreshing from an empty mart would keep only the customers
     changed since the log's mark.
@@ -292,5 +315,6 @@ def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir:
         raise FileNotFoundError(f"{state_dir} has a load log but no {MART_TABLE}")
     mart = read_mart(spark, state_dir).unionByName(read_set_aside(spark, state_dir)) if state_dir else empty_mart(spark)
     log = read_log(spark, state_dir) if state_dir else empty_log(spark)
-    refresh = plan_refresh(tables, mart, log, f"{output_dir}/_stage")
+    recompute = customers_to_recompute(spark, state_dir) if state_dir else None
+    refresh = plan_refresh(tables, mart, log, f"{output_dir}/_stage", recompute=recompute)
     return store_refresh(spark, refresh, log, output_dir)

@@ -120,6 +120,13 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def copy_table(spark: SparkSession, source_dir: str, target_dir: str, name: str, partition_by: list[str] | None = None) -> None:
+    """Copy a table to another folder, if it is there."""
+    path = table_path(source_dir, name)
+    if exists(spark, path):
+        write_table(spark.read.parquet(path), target_dir, name, partition_by=partition_by)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists; one that exists but holds no readable Parquet table raises."""
     try:
