@@ -17,7 +17,7 @@ from martforge.functions import columns as cols
 from martforge.operators import checks
 from martforge.operators.ranking import row_number_within, sorted_positions
 from martforge.operators.upsert import ACTION
-from martforge.plans import incremental, repair, report, warehouse
+from martforge.plans import audit, incremental, repair, report, warehouse
 from martforge.plans import star
 from martforge.schemas import (CUSTOMER, EMPTY_LOG_MARK, MART_NOT_NULL, ORDERS19, ORDERS19_COLUMNS,
                                REPORT_SCHEMA)
@@ -212,6 +212,30 @@ def warehouse_merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts_with_natural_keys(w["f_order"], w["d_craftsman"], w["d_product"], w["d_customer"])
 
 
+def extract_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load makes of every order of the extract: updated, inserted, superseded or rejected."""
+    loaded = _load(spark, data_dir, data_dir, LOAD_STAMP, "load")
+    return audit.order_outcomes(read_extract(spark, data_dir), read_table(spark, data_dir, "f_order"), loaded.tables())
+
+
+def load_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spend and fee of each month before and after the load, late orders included."""
+    loaded = _load(spark, data_dir, data_dir, LOAD_STAMP, "load").tables()
+    after = report.customer_monthly_report(loaded["f_order"], loaded["d_customer"], loaded["d_product"], loaded["d_craftsman"])
+    return audit.report_restatement(customer_monthly_report(spark, data_dir), after)
+
+
+def load_erased_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, birthdays and product types that the load overwrites with NULL."""
+    loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))
+    return audit.erased_values(_warehouse(spark, data_dir), loadable)
+
+
+def warehouse_load_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that the load made from orders without a creation date, as it lists them beside its tables."""
+    return warehouse.read_undated_facts(spark, _load(spark, data_dir, data_dir, LOAD_STAMP, "load").folder)
+
+
 def warehouse_load_changes(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
     """Rows the load inserts, updates and keeps in each warehouse table."""
     loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))

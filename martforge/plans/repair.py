@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.plans.incremental import LOG_TABLE, MART_TABLE, SET_ASIDE_TABLE, TO_RECOMPUTE
+from martforge.plans.incremental import LOG_TABLE, MART_TABLE, SET_ASIDE_TABLE, TO_RECOMPUTE, customers_to_recompute
+from martforge.plans.warehouse import read_record
 from martforge.schemas import CUSTOMER, DIMENSIONS, PRODUCT, UNDATED_ORDERS, WAREHOUSE_SCHEMAS, Dimension
-from martforge.sources.tables import copy_table, exists, read_table, scan_table, stage, table_path, write_table
+from martforge.sources.tables import copy_table, read_table, stage, write_table
 
 #: What copies of a fact have in common once their ids are the surviving ones.
 _SAME_FACT = ["product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date", "order_status", "load_dttm"]
@@ -110,17 +111,17 @@ def merge_duplicates(spark: SparkSession, warehouse_dir: str, output_dir: str) -
     columns = WAREHOUSE_SCHEMAS["f_order"].fieldNames()
     write_table(dropped.select(*columns, *[f"former_{d.id_col}" for d in DIMENSIONS], "kept_order_id"), output_dir, "dropped_facts")
     write_table(facts.where(~merged).select(*columns).unionByName(touched.where("kept_order_id = order_id").select(*columns)), output_dir, "f_order")
-    recorded = table_path(warehouse_dir, "undated_orders")
-    if exists(spark, recorded):
-        write_table(_repaired_record(scan_table(spark, recorded, UNDATED_ORDERS), shared, dropped), output_dir, "undated_orders")
+    record = read_record(spark, warehouse_dir)
+    if record is not None:
+        write_table(_repaired_record(record, shared, dropped), output_dir, "undated_orders")
 
     # A merged product or customer changes what a report row says; a merged craftsman only where an id changed.
     moved = reduce(lambda a, b: a | b, [F.col(d.id_col) != F.col(f"former_{d.id_col}") for d in DIMENSIONS])
     changed = touched.where(moved | _any("merged_", [PRODUCT.name, CUSTOMER.name])).select(
         F.explode(F.array("customer_id", "former_customer_id")).alias("customer_id"))
-    pending = table_path(warehouse_dir, TO_RECOMPUTE)
-    if exists(spark, pending):
-        changed = changed.unionByName(spark.read.parquet(pending))
+    pending = customers_to_recompute(spark, warehouse_dir)
+    if pending is not None:
+        changed = changed.unionByName(pending)
     write_table(changed.distinct(), output_dir, TO_RECOMPUTE)
     # The log goes last: with it, the new folder counts as complete.
     for name, partitions in ((MART_TABLE, ["report_period"]), (SET_ASIDE_TABLE, None), (LOG_TABLE, None)):

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.checks import fact_key_conflicts, merge_key_conflicts
@@ -34,7 +34,7 @@ from martforge.schemas import (
     WAREHOUSE_SCHEMAS,
     Dimension,
 )
-from martforge.sources.feeds import conformed_orders, load_rejects, loadable_orders
+from martforge.sources.feeds import REJECT_REASONS, conformed_orders, load_rejects, loadable_orders
 from martforge.sources.tables import exists, read_extract, read_table, scan_table, stage, table_path, write_table
 
 
@@ -92,9 +92,9 @@ def fact_source(keyed: DataFrame) -> DataFrame:
 
 
 def fact_source_conflicts(keyed: DataFrame) -> DataFrame:
-    """Fact keys offered by several distinct source rows (after collapsing identical rows)."""
+    """Fact keys offered by several distinct source rows, orders with other ids included."""
     return (
-        keyed.where(F.col("order_created_date").isNotNull()).select(*FACT_KEY, *FACT_UPDATES).distinct()
+        keyed.where(F.col("order_created_date").isNotNull()).select(*FACT_KEY, *FACT_UPDATES, "source_order_id").distinct()
         .groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
@@ -151,6 +151,12 @@ def upsert_fact(f_order: DataFrame, keyed: DataFrame, ts: datetime, undated: Dat
     return merged.select(*columns).unionByName(kept.select(*columns)).unionByName(made.select(*columns))
 
 
+def read_record(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The orders without a creation date that loads up to that of ``folder`` recorded, if any did."""
+    path = table_path(folder, "undated_orders")
+    return scan_table(spark, path, UNDATED_ORDERS) if exists(spark, path) else None
+
+
 def load_facts(warehouse_dir: str, keyed: DataFrame, output_dir: str, ts: datetime) -> DataFrame:
     """Upsert the fact of ``warehouse_dir`` from keyed orders and write it under ``output_dir``.
 
@@ -162,9 +168,7 @@ def load_facts(warehouse_dir: str, keyed: DataFrame, output_dir: str, ts: dateti
     keyed = stage(keyed, f"{output_dir}/_stage", "keyed_orders")
     write_table(fact_source_conflicts(keyed), output_dir, "fact_key_source_conflicts")
     f_order = read_table(spark, warehouse_dir, "f_order")
-    recorded = table_path(warehouse_dir, "undated_orders")
-    known = scan_table(spark, recorded, UNDATED_ORDERS) if exists(spark, recorded) else None
-    undated = stage(undated_orders(f_order, keyed, known), output_dir, "undated_orders")
+    undated = stage(undated_orders(f_order, keyed, read_record(spark, warehouse_dir)), output_dir, "undated_orders")
     write_table(upsert_fact(f_order, keyed, ts, undated).drop(ACTION), output_dir, "f_order")
     return read_table(spark, output_dir, "f_order")
 
@@ -210,15 +214,28 @@ def facts_with_natural_keys(f_order: DataFrame, d_craftsman: DataFrame, d_produc
     )
 
 
+def undated_facts(record: DataFrame, earlier: DataFrame | None, dims: dict[str, DataFrame]) -> DataFrame:
+    """The facts that a load made from orders without a creation date, with their natural keys.
+
+    ``record`` names every such fact so far and ``earlier`` those before the load, so a replay of an
+    extract lists none.
+    """
+    new = record if earlier is None else record.join(earlier.select("order_id"), "order_id", "left_anti")
+    stamped = new.withColumn("order_created_date", F.lit(None).cast("date")).withColumn("load_dttm", F.lit(None).cast("timestamp_ntz"))
+    named = facts_with_natural_keys(stamped, dims["d_craftsman"], dims["d_product"], dims["d_customer"]).drop("order_created_date", "load_dttm")
+    return new.select("order_id", "source_order_id").join(named, "order_id")
+
+
 @dataclass
 class LoadResult:
-    """Where one load wrote its tables, and the tables as read back."""
+    """Where one load wrote its tables, the tables as read back, and its rejects by reason."""
 
     folder: str
     d_craftsman: DataFrame
     d_product: DataFrame
     d_customer: DataFrame
     f_order: DataFrame
+    rejects: dict[str, int]
 
     def tables(self) -> dict[str, DataFrame]:
         return {"d_craftsman": self.d_craftsman, "d_product": self.d_product,
@@ -230,13 +247,19 @@ def warehouse_load(spark: SparkSession, extract_dir: str, warehouse_dir: str, ou
     """Load one extract into the warehouse, writing every new table under ``output_dir``.
 
     Reads the eight extract tables and the four warehouse tables with declared schemas;
-    writes the staged conformed orders, the rejects and natural-key conflicts beside the
-    load, the three dimensions, and then the fact. ``warehouse_dir`` is only read. Re-running
-    with the same inputs and ``ts`` rewrites the same tables.
+    writes the staged conformed orders, the rejects, their number by reason (``run_report``) and the
+    natural-key conflicts beside the load, the three dimensions, the fact, and a list of the facts
+    made from orders without a creation date. ``warehouse_dir`` is only read. Re-running with the
+    same inputs and ``ts`` rewrites the same tables.
     """
     extract = read_extract(spark, extract_dir)
     conformed = conformed_orders(extract)
-    write_table(load_rejects(extract), output_dir, "load_rejects")
+    # Counted while they are written, not in a pass of their own.
+    counted = Observation("rejects")
+    write_table(load_rejects(extract).observe(counted, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]),
+                output_dir, "load_rejects")
+    rejects = counted.get
+    write_table(spark.createDataFrame([(f"rejects: {r}", n) for r, n in rejects.items()], "measure string, n bigint"), output_dir, "run_report")
     loadable = stage(loadable_orders(conformed), f"{output_dir}/_stage", "conformed_orders")
     write_table(merge_key_conflicts(loadable), output_dir, "merge_key_conflicts")
 
@@ -249,7 +272,14 @@ def warehouse_load(spark: SparkSession, extract_dir: str, warehouse_dir: str, ou
 
     keyed = surrogate_lookup(loadable, written["d_craftsman"], written["d_product"], written["d_customer"])
     f_order = load_facts(warehouse_dir, keyed, output_dir, ts)
-    return LoadResult(output_dir, written["d_craftsman"], written["d_product"], written["d_customer"], f_order)
+    earlier = read_record(spark, warehouse_dir)
+    write_table(undated_facts(read_record(spark, output_dir), earlier, written), output_dir, "undated_facts")
+    return LoadResult(output_dir, written["d_craftsman"], written["d_product"], written["d_customer"], f_order, rejects)
+
+
+def read_undated_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The list that the load of ``folder`` wrote of facts without a creation date."""
+    return spark.read.parquet(table_path(folder, "undated_facts"))
 
 
 def assign_new_customer_ids(conformed: DataFrame, d_customer: DataFrame) -> DataFrame:

@@ -132,6 +132,7 @@ def _missing_parent_rows(extract: dict[str, DataFrame]) -> dict[int, DataFrame]:
     }
 
 
+REJECT_REASONS = ("missing_parent", "null_key")
 REJECT_COLUMNS = ["source", "reason", "order_id", "order_created_date"]
 
 
