@@ -175,12 +175,18 @@ def affected_customers(per_customer: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Refresh:
-    """One refresh cycle's results, all lazy except the mark."""
+class Changes:
+    """What changed in the warehouse since a mark, as seen by the report."""
 
     mark: datetime
     customers: DataFrame      # customer_id, is_new, last_touched
     rows: DataFrame           # recomputed report rows of the affected customers
+
+
+@dataclass
+class Refresh(Changes):
+    """One refresh cycle's results, all lazy except the mark."""
+
     mart: DataFrame           # the whole new mart, with _action
     log_rows: DataFrame       # zero or one new log row
 
@@ -204,42 +210,42 @@ def without_vanished_rows(mart: DataFrame, rows: DataFrame, customers: DataFrame
         mart.join(customers, "customer_id", "left_semi").join(keys, still, "left_semi"))
 
 
-def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str,
-                 mark: datetime | None = None, recompute: DataFrame | None = None) -> Refresh:
-    """Plan one refresh of ``mart`` against the warehouse ``tables``.
+def find_changes(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str,
+                 mark: datetime | None = None, recompute: DataFrame | None = None) -> Changes:
+    """The customers affected since the mark, and all of their report rows, staged under ``work_dir``.
 
-    The mark is read from ``log`` unless given. The affected customers are staged under
-    ``work_dir``; everything else stays lazy. Customers listed in ``recompute`` (``customer_id``) are
-    recomputed as well, and lose the rows that their facts no longer yield.
+    The mark is read from ``log`` unless given. Customers listed in ``recompute`` (``customer_id``) count
+    as affected too.
     """
     f_order, d_customer = tables["f_order"], tables["d_customer"]
     d_product, d_craftsman = tables["d_product"], tables["d_craftsman"]
-    # the log holds one row per refresh: its mark and next id are two scalars of one pass
-    latest = log.agg(F.max("load_dttm").alias("mark"), F.max("id").alias("last_id")).first()
-    if mark is None:
-        mark = latest["mark"] or datetime.fromisoformat(EMPTY_LOG_MARK)
-    next_id = (latest["last_id"] or 0) + 1
-    touched = touched_facts(f_order, d_customer, d_product, d_craftsman, mark)
-    found = touched_customers(touched)
+    mark = read_mark(log) if mark is None else mark
+    found = touched_customers(touched_facts(f_order, d_customer, d_product, d_craftsman, mark))
     if recompute is not None:
         found = found.unionByName(recompute.select("customer_id"), allowMissingColumns=True).groupBy("customer_id").agg(
             F.max("last_touched").alias("last_touched"))
     per_customer = stage(found, work_dir, "touched_customers")
     customers = stage(affected_customers(per_customer, mart), work_dir, "affected_customers")
-    if customers.isEmpty():
+    rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
+    return Changes(mark, customers, stage(rows, work_dir, "recomputed_rows"))
+
+
+def plan_refresh(tables: dict[str, DataFrame], mart: DataFrame, log: DataFrame, work_dir: str,
+                 mark: datetime | None = None, recompute: DataFrame | None = None) -> Refresh:
+    """Plan one refresh of ``mart`` against the warehouse ``tables`` (see :func:`find_changes`).
+
+    Customers in ``recompute`` lose the rows that their facts no longer yield.
+    """
+    found = find_changes(tables, mart, log, work_dir, mark, recompute)
+    if found.customers.isEmpty():
         # nothing touched since the mark: the mart stays as it is and no mark is logged
-        rows = customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers)
-        return Refresh(mark, customers, rows, mart.withColumn(ACTION, F.lit("keep")), log.limit(0))
-    # staged once: the new-key anti join and the update join both read these rows
-    rows = stage(
-        customer_monthly_report(f_order, d_customer, d_product, d_craftsman, customers=customers),
-        work_dir, "recomputed_rows",
-    )
-    current = mart if recompute is None else without_vanished_rows(mart, rows, recompute)
-    merged = upsert_rows(current, rows, MART_KEY, "id", null_safe=True, used_ids=mart)
-    newest = customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
+        return Refresh(found.mark, found.customers, found.rows, mart.withColumn(ACTION, F.lit("keep")), log.limit(0))
+    current = mart if recompute is None else without_vanished_rows(mart, found.rows, recompute)
+    merged = upsert_rows(current, found.rows, MART_KEY, "id", null_safe=True, used_ids=mart)
+    next_id = (log.agg(F.max("id")).first()[0] or 0) + 1
+    newest = found.customers.agg(F.max("last_touched").alias("load_dttm")).where(F.col("load_dttm").isNotNull())
     log_rows = conform_to(newest.select(F.lit(next_id).cast("bigint").alias("id"), "load_dttm"), LOG_SCHEMA)
-    return Refresh(mark, customers, rows, merged, log_rows)
+    return Refresh(found.mark, found.customers, found.rows, merged, log_rows)
 
 
 def mart_layout(mart: DataFrame) -> DataFrame:

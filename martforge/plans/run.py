@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.plans import incremental
+from martforge.plans.stored_mart import StoredMart
 from martforge.plans.warehouse import warehouse_load
 from martforge.schemas import WAREHOUSE_TABLES
 from martforge.sources.tables import exists, table_path
@@ -44,26 +45,17 @@ def later_runs(tables: dict[str, DataFrame], mark: datetime) -> list[datetime]:
     return [r["load_dttm"] for r in stamps.distinct().orderBy("load_dttm").collect()]
 
 
-def catch_up(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str, work_dir: str) -> DataFrame:
-    """Run one refresh cycle per later load run, oldest first, each seeing only rows stamped
-    up to its run; write the mart and log of every cycle under ``work_dir``.
+def catch_up(spark: SparkSession, tables: dict[str, DataFrame], mart_dir: str) -> DataFrame:
+    """Refresh the stored mart of ``mart_dir`` once per later load run, oldest first, each time seeing
+    only rows stamped up to that run.
 
-    A cycle whose log already exists is skipped, so a stopped catch-up resumes from the last
-    logged cycle. Returns the log rows appended by the cycles.
+    Every cycle rewrites the months it changes and logs its mark, so a stopped catch-up goes on
+    after the last logged one. Returns the marks logged since the start.
     """
-    start_log = incremental.read_log(spark, state_dir)
-    start_mark = incremental.read_mark(start_log)
-    current = state_dir
-    for run in later_runs(tables, start_mark):
-        cycle_dir = f"{work_dir.rstrip('/')}/run-{run:%Y%m%dT%H%M%S%f}"
-        if not exists(spark, table_path(cycle_dir, incremental.LOG_TABLE)):
-            visible = {
-                name: df.where(F.col("load_dttm") <= F.lit(run).cast("timestamp_ntz"))
-                for name, df in tables.items()
-            }
-            incremental.refresh_tables(spark, visible, current, cycle_dir)
-        current = cycle_dir
-    final_log = incremental.read_log(spark, current)
-    appended = final_log.where(F.col("load_dttm") > F.lit(start_mark).cast("timestamp_ntz"))
+    mart = StoredMart(spark, mart_dir)
+    mart.finish(mart.next_step())
+    start = incremental.read_mark(mart.log())
+    for run in later_runs(tables, start):
+        mart.refresh({name: df.where(F.col("load_dttm") <= F.lit(run).cast("timestamp_ntz")) for name, df in tables.items()})
     # one row per cycle, so sorting the log is cheap
-    return appended.select("load_dttm").orderBy("load_dttm")
+    return mart.log().where(F.col("load_dttm") > F.lit(start).cast("timestamp_ntz")).select("load_dttm").orderBy("load_dttm")

@@ -2,10 +2,9 @@
 
 Order tables arrive as file streams; parent and dimension tables are static. Progress is
 kept in each query's checkpoint folder, so a restarted query neither loses nor repeats
-input. Jobs that maintain a table (the fact, the mart) do it in ``foreachBatch``: each
-micro-batch writes a new version of the table under its batch id and then appends the
-batch to a log, and a batch already in the log is skipped, so a batch replayed after a
-stop is applied once. All folders live under a caller-given work folder.
+input. Jobs that maintain a table do it in ``foreachBatch``: each micro-batch writes a new
+version of the fact, or the changed months of the mart, and then appends the batch to a log.
+A batch already in the log is skipped, so one replayed after a stop is applied once. All folders live under a caller-given work folder.
 """
 
 from __future__ import annotations
@@ -18,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from martforge.functions.columns import report_period
-from martforge.operators.upsert import ACTION, upsert_rows
-from martforge.plans.incremental import empty_mart
+from martforge.operators.upsert import ACTION
 from martforge.plans.report import customer_monthly_report
+from martforge.plans.stored_mart import StoredMart
 from martforge.plans.warehouse import surrogate_lookup, undated_orders, upsert_fact
-from martforge.schemas import MART_KEY, MART_SCHEMA, TABLE_SCHEMAS, UNDATED_ORDERS, WAREHOUSE_SCHEMAS
+from martforge.schemas import TABLE_SCHEMAS, UNDATED_ORDERS, WAREHOUSE_SCHEMAS
 from martforge.sources import feeds
-from martforge.sources.tables import exists, read_table, table_path
+from martforge.sources.tables import exists, read_table, stage, table_path
 
 #: Batch log of a table-maintaining stream: one row per applied micro-batch.
 BATCH_LOG_SCHEMA = StructType([
@@ -169,28 +168,26 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str, work_dir: str,
     """Keep the mart current while order facts arrive as a stream.
 
     Each batch's facts are added to the facts seen so far; every customer owning a fact in
-    the batch has all months recomputed from those facts and upserted on (customer, month),
-    so rows keep the id they first got. One log row per applied batch holds its newest stamp.
+    the batch has all months recomputed from those facts. Only months with changed rows are
+    rewritten, and rows keep the id they first got. One log row per applied batch holds its newest stamp.
     """
     dims = {n: read_table(spark, data_dir, n) for n in ("d_craftsman", "d_product", "d_customer")}
     facts = read_stream(spark, data_dir, "f_order", max_files)
     seen_root = f"{work_dir}/seen_facts"
-    versions = BatchLog(spark, work_dir, "customer_report_datamart")
+    mart = StoredMart(spark, f"{work_dir}/mart")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in versions.applied():
+        if mart.finish(batch_id):
             return
         batch.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
         seen = (spark.read.schema(StructType(WAREHOUSE_SCHEMAS["f_order"].fields + [StructField("batch", LongType())]))
                 .parquet(seen_root).where(F.col("batch") <= batch_id).drop("batch"))
         written = spark.read.schema(WAREHOUSE_SCHEMAS["f_order"]).parquet(f"{seen_root}/batch={batch_id}")
-        customers = written.select("customer_id").distinct()
         rows = customer_monthly_report(seen, dims["d_customer"], dims["d_product"], dims["d_craftsman"],
-                                       customers=customers)
-        mart = versions.current(empty_mart(spark), MART_SCHEMA)
-        merged = upsert_rows(mart, rows, MART_KEY, "id").drop(ACTION)
-        newest = written.agg(F.max("load_dttm")).first()[0]
-        versions.commit(batch_id, merged, newest)
+                                       customers=written.select("customer_id").distinct())
+        rows = stage(rows, f"{work_dir}/recomputed", f"batch-{batch_id}")
+        mart.prepare(batch_id, rows, written.agg(F.max("load_dttm")).first()[0])
+        mart.finish(batch_id)
 
     _run(facts.writeStream.foreachBatch(apply), f"{work_dir}/_checkpoints/mart")
-    return versions.current(empty_mart(spark), MART_SCHEMA)
+    return mart.rows()

@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans import incremental, run
+from martforge.plans import incremental, run, stored_mart
 from martforge.plans.report import customer_monthly_report
+from martforge.plans.stored_mart import StoredMart
 from martforge.schemas import REPORT_COLUMNS
 from martforge.sources.tables import read_warehouse
 from tests.compare import same_rows
@@ -27,22 +28,57 @@ def test_refresh_after_partial_build_equals_rebuild(spark, data_root, scratch):
     assert all(after[k] == v for k, v in before.items())
 
 
-def test_catch_up_logs_each_run_and_ends_at_the_full_report(spark, data_root, scratch):
+def test_catch_up_logs_each_run_and_ends_at_the_full_report(spark, data_root, scratch, monkeypatch):
     w = read_warehouse(spark, f"{data_root}/sf0.001")
+    w["d_customer"] = w["d_customer"].withColumn("customer_address", F.when(F.col("customer_id") % 7 > 0, F.col("customer_address")))
     mark = datetime(2025, 6, 25)
-    early = {n: df.where(F.col("load_dttm") <= F.lit(mark)) for n, df in w.items()}
-    incremental.refresh_tables(spark, early, None, f"{scratch}/start")
-    start_mark = incremental.read_mark(incremental.read_log(spark, f"{scratch}/start"))
-    logged = [r["load_dttm"] for r in run.catch_up(spark, w, f"{scratch}/start", f"{scratch}/cycles").collect()]
+    mart = StoredMart(spark, f"{scratch}/mart")
+    mart.refresh({n: df.where(F.col("load_dttm") <= F.lit(mark)) for n, df in w.items()})
+    start_mark = incremental.read_mark(mart.log())
+    ids = {(r.customer_id, r.report_period): r.id for r in mart.rows().collect()}
     runs = run.later_runs(w, start_mark)
-    assert sorted(logged) == runs and len(runs) > 1
-    last = f"{scratch}/cycles/run-{runs[-1]:%Y%m%dT%H%M%S%f}"
-    mart = incremental.read_mart(spark, last)
+    assert len(runs) > 2
+
+    # The second cycle stops when its months are written but not logged, the next attempt before it is prepared.
+    append, calls = stored_mart.append_rows, []
+
+    def stops_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return append(*args)
+
+    monkeypatch.setattr(stored_mart, "append_rows", stops_once)
+    with pytest.raises(KeyboardInterrupt):
+        run.catch_up(spark, w, f"{scratch}/mart")
+    assert run.later_runs(w, incremental.read_mark(mart.log())) == runs[1:]
+    run.catch_up(spark, w, f"{scratch}/mart")
+
+    assert sorted(r.load_dttm for r in mart.log().collect()) == [start_mark, *runs]
+    full = customer_monthly_report(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"])
+    rows = mart.rows()
+    assert same_rows(rows.select(*REPORT_COLUMNS), full)
+    after = {(r.customer_id, r.report_period): r.id for r in rows.collect()}
+    assert all(after[k] == v for k, v in ids.items()) and len(set(after.values())) == len(after)
+    # Another catch-up finds nothing to do.
+    assert run.catch_up(spark, w, f"{scratch}/mart").count() == 0
+
+
+def test_only_changed_months_are_rewritten(spark, data_root, scratch):
+    w = read_warehouse(spark, f"{data_root}/sf0.001")
+    mart = StoredMart(spark, f"{scratch}/mart")
+    mart.refresh(w)
+    files = {r[0] for r in mart.rows().select(F.input_file_name()).distinct().collect()}
+    order = w["f_order"].where("order_created_date IS NOT NULL AND order_status = 'created'").orderBy("order_id").first()
+    done = F.col("order_id") == order.order_id
+    w["f_order"] = w["f_order"].withColumns({
+        "order_status": F.when(done, "done").otherwise(F.col("order_status")),
+        "load_dttm": F.when(done, F.lit(datetime(2025, 8, 1)).cast("timestamp_ntz")).otherwise(F.col("load_dttm"))})
+    mart.refresh(w)
+    kept = {r[0] for r in mart.rows().select(F.input_file_name()).distinct().collect()} & files
+    assert files - kept and all(f"report_period={order.order_created_date:%Y-%m}/" in f for f in files - kept)
     full = customer_monthly_report(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"])
-    assert same_rows(mart.select(*REPORT_COLUMNS).collect(), full.collect())
-    # resuming finds every cycle logged and changes nothing
-    again = [r["load_dttm"] for r in run.catch_up(spark, w, f"{scratch}/start", f"{scratch}/cycles").collect()]
-    assert sorted(again) == sorted(logged)
+    assert same_rows(mart.rows().select(*REPORT_COLUMNS), full)
 
 
 def test_incomplete_rows_of_untouched_customers_stay_set_aside(spark, data_root, scratch):

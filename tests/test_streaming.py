@@ -7,6 +7,7 @@ from tests.compare import same_rows
 from pyspark.sql import functions as F
 
 from martforge.plans.report import customer_monthly_report
+from martforge.plans.stored_mart import StoredMart
 from martforge.schemas import EXTRACT_TABLES, REPORT_COLUMNS, WAREHOUSE_TABLES
 from martforge.sources import feeds
 from martforge.sources.tables import read_extract, read_table, read_warehouse, write_table
@@ -40,8 +41,7 @@ def test_status_counts_and_mart_refresh_over_batches(spark, data_root, scratch):
     assert same_rows(mart.select(*REPORT_COLUMNS).collect(), report.collect())
     ids = [r["id"] for r in mart.collect()]
     assert len(ids) == len(set(ids))
-    batches = pipelines.BatchLog(spark, f"{scratch}/s2", "customer_report_datamart").applied()
-    assert batches == [0, 1, 2]
+    assert sorted(r.id for r in StoredMart(spark, f"{scratch}/s2/mart").log().collect()) == [0, 1, 2]
 
     # a restart finds nothing new and applies nothing twice
     again = pipelines.stream_mart_refresh(spark, data, f"{scratch}/s2", max_files=1)
