@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -153,28 +153,20 @@ def labelled_sample(docs: DataFrame, max_docs: int, lang_column: str = "lang", t
     return labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
 
 
-def train(docs: DataFrame, max_docs: int = 5_000, max_words: int = 60_000, lang_column: str = "lang",
-          text_column: str = "text", id_column: str = "doc_id") -> LanguageModel:
-    """Learn from about ``max_docs`` labelled documents of each language.
+def train(docs: DataFrame, max_docs: int = 1_000, lang_column: str = "lang", text_column: str = "text",
+          id_column: str = "doc_id") -> LanguageModel:
+    """Learn from about ``max_docs`` labelled documents of each language, or all if it has fewer.
 
-    The model keeps ``max_words`` pairs of language and word, so its size does not depend on the
-    corpus. They are taken in turn from all languages, the most frequent words first, so a rare
-    language keeps its words beside a common one. Without any labelled row the model knows no
-    language.
+    This bound alone keeps the model's size apart from the corpus's; every word of the sample is
+    learned. Without any labelled row the model knows no language.
     """
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = (
         labelled_sample(docs, max_docs, lang_column, text_column, id_column)
         .mapInArrow(_count_words, "lang string, word string, n long")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= max_words)
-        .orderBy("place", "lang")
-        .limit(max_words)
-        .select("lang", "word", "n")
     )
-    return LanguageModel([tuple(r) for r in counts.collect()])
+    return LanguageModel(sorted(map(tuple, counts.collect())))
 
 
 def likeness_limits(docs: DataFrame, model: LanguageModel, margin: float = 1.2, least_docs: int = 20, max_docs: int = 1_000,

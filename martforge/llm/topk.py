@@ -23,27 +23,31 @@ from martforge.llm.common import read_table, stored
 BLOCK = 2048
 #: Ranges per histogram.
 RANGES = 256
+#: Scores and components from here on do not fit; a little below 2**63, so that doubles can tell.
+LARGEST = 2.0**63 - 1024
 BLOCK_SCHEMA = "size int, ids binary, vectors binary, longest double"
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
-    """Whole numbers floor(scale * x), packed; vectors with null, infinite or huge components are left out."""
+    """Whole numbers floor(scale * x), packed; vectors with null or non-finite components are left out."""
     for batch in batches:
         by_size: dict[int, tuple[list, list]] = {}
         for id_, vector in zip(batch["id"].to_pylist(), batch["vector"].to_pylist()):
             if id_ is None or not vector or None in vector:
                 continue
-            whole = np.floor(scale * np.array(vector, np.float64))
-            if np.isfinite(whole).all() and np.abs(whole).max() < 2**31:
+            values = np.array(vector, np.float64)
+            if np.isfinite(values).all():
                 ids, vectors = by_size.setdefault(len(vector), ([], []))
                 ids.append(id_)
-                vectors.append(whole)
+                vectors.append(np.floor(scale * values))
+                if np.abs(vectors[-1]).max() >= LARGEST:
+                    raise OverflowError(f"vector {id_}: a scaled component does not fit in 64 bits")
         rows = []
         for size, (ids, vectors) in by_size.items():
             for start in range(0, len(ids), BLOCK):
                 part = np.stack(vectors[start : start + BLOCK])
                 longest = float(np.sqrt((part * part).sum(1).max()))
-                rows.append((size, np.array(ids[start : start + BLOCK], np.int64).tobytes(), part.astype(np.int32).tobytes(), longest))
+                rows.append((size, np.array(ids[start : start + BLOCK], np.int64).tobytes(), part.astype(np.int64).tobytes(), longest))
         columns = list(zip(*rows)) if rows else [[]] * 4
         kinds = [pa.int32(), pa.binary(), pa.binary(), pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["size", "ids", "vectors", "longest"])
@@ -55,11 +59,18 @@ def _scores(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarra
         if row["q_size"] != row["size"]:
             continue
         queries, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-        a = np.frombuffer(row["q_vectors"], np.int32).reshape(len(queries), -1)
-        b = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1)
-        exact = row["longest"] * row["q_longest"] < 2**52  # then doubles hold every partial sum
-        scores = (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64) if exact else a.astype(np.int64) @ b.T.astype(np.int64)
-        scores[queries[:, None] == ids[None, :]] = np.iinfo(np.int64).min
+        a = np.frombuffer(row["q_vectors"], np.int64).reshape(len(queries), -1)
+        b = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1)
+        own = queries[:, None] == ids[None, :]
+        about, most = a.astype(np.float64) @ b.T.astype(np.float64), row["longest"] * row["q_longest"]
+        if most < 2**52:
+            scores = about.astype(np.int64)  # doubles hold every partial sum
+        else:
+            scores = a @ b.T  # right to the last bit wherever the score itself fits
+            for q, c in zip(*np.nonzero(~own & (np.abs(about) + most * a.shape[1] * 2.0**-50 >= LARGEST))):
+                if abs(sum(x * y for x, y in zip(a[q].tolist(), b[c].tolist()))) >= LARGEST:
+                    raise OverflowError(f"the score of vectors {queries[q]} and {ids[c]} does not fit in 64 bits")
+        scores[own] = np.iinfo(np.int64).min
         yield row, queries, ids, scores
 
 
@@ -72,7 +83,8 @@ def _histograms(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Record
         for row, queries, _, scores in _scores(batch):
             low, width = (np.array(row[c], np.int64)[:, None] for c in ("low", "width"))
             inside = scores >= low
-            ranges = np.minimum((np.maximum(scores, low) - low) // width, RANGES)
+            above = np.maximum(scores, low).view(np.uint64) - low.view(np.uint64)  # unsigned: up to twice the largest score
+            ranges = np.minimum(above // width.view(np.uint64), np.uint64(RANGES)).astype(np.int64)
             at = (np.arange(len(queries))[:, None] * (RANGES + 1) + ranges)[inside]
             counts = np.bincount(at, minlength=len(queries) * (RANGES + 1)).reshape(-1, RANGES + 1)
             better = counts[:, ::-1].cumsum(1)[:, ::-1] - counts
@@ -118,7 +130,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
 
     Components are scaled and rounded down first, so scores are whole numbers and exact. A query
     is compared with every row that has another id and as many components. Rows with a null id,
-    or a vector that is null, empty or holds null or non-finite components, take no part. An id
+    or a vector that is null, empty or holds null or non-finite components, take no part; a scaled
+    component or a score that does not fit in 64 bits raises an error. An id
     that occurs several times among the queries is asked once, with its smallest vector; among
     candidates every row counts. Refinement ends when at most ``enough`` scores are in question
     for each query, or when a range is a single score.
@@ -131,11 +144,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     asked = queries.select(*plain).groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(packing, BLOCK_SCHEMA)
 
     # No inner product exceeds the product of the lengths, so the first ranges cover every score.
-    reach = F.ceil(F.col("longest") * longest) + 1
+    reach = F.ceil(F.least(F.col("longest") * longest + 1, F.lit(LARGEST)))
     times = F.expr("length(ids) div 8").cast("int")
     state = stored(asked.select(
         F.monotonically_increasing_id().alias("block"), *[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors", "longest")],
-        F.array_repeat(-reach, times).alias("low"), F.array_repeat(F.floor(2 * reach / RANGES) + 1, times).alias("width"), F.lit(True).alias("open"),
+        F.array_repeat(-reach, times).alias("low"), F.array_repeat(F.floor(reach / (RANGES // 2)) + 1, times).alias("width"), F.lit(True).alias("open"),
     ), "query-blocks")
 
     while not state.where("open").isEmpty():

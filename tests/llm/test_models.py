@@ -30,10 +30,18 @@ def test_rare_languages_are_learned_beside_common_ones(spark):
     # Made-up texts: one Spanish document among a thousand English ones.
     rows = [(i, f"the house of the {'abcdefghij'[i % 10] * 3}", "en") for i in range(1000)] + [(1000, "la casa", "es")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = train(docs, max_docs=50, max_words=8)
+    model = train(docs, max_docs=50)
     assert model.langs == ["en", "es"] and {"the", "la", "casa"} <= set(model.words[0])
 
 
+def test_every_word_of_the_sample_is_learned(spark):
+    # Made-up words, each in one document only.
+    rows = [(i, " ".join(f"{x}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for x in map(chr, range(97, 123))), "en") for i in range(100)]
+    rows += [(100 + i, " ".join("".join(chr(1072 + int(d)) for d in f"{i:02}{j:03}") for j in range(700)), "ru") for i in range(100)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.words[0]) == 26 * 100 + 700 * 100
+
+
 def test_pieces_of_packed_documents(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id")], "doc_id long, text string").coalesce(1)
     rows = pack_documents(docs).collect()
@@ -136,3 +144,19 @@ def test_hosts_under_suffixes_of_several_labels_have_their_own_domain(spark):
     outcomes = spark.createDataFrame([(i, i % 2) for i, _ in pages], "id long, bad int")
     out = {r.id: r.verdict for r in judge_urls(spark.createDataFrame(pages + new, "page_id long, url string"), outcomes, RULES).collect()}
     assert (out[900], out[901]) == ("block", "allow")
+
+
+def test_large_vectors_take_part(spark):
+    # Scaled components far above 32 bits; the product of the two largest is just below 2**63.
+    vectors = {1: [1e7, 0.0], 2: [1.1e7, 3.0], 3: [-1e7, 1.0], 4: [0.5, 0.25], 5: [1e12, -1e12], 50: [1.0, 1.0]}
+    frame = spark.createDataFrame([(i, v) for i, v in vectors.items() if i != 5], "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in vectors.items()}
+    found = defaultdict(list)
+    for r in top_k(frame, frame, k=3).sort("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    for q in (1, 2, 3, 4, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[c])), c) for c in (1, 2, 3, 4, 50) if c != q)
+        assert found[q] == [(c, -s) for s, c in scores[:3]]
+    huge = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_k(huge, huge).count()
