@@ -20,11 +20,11 @@ from martforge.operators.upsert import ACTION
 from martforge.plans import audit, incremental, repair, report, warehouse
 from martforge.plans import star
 from martforge.schemas import (CUSTOMER, EMPTY_LOG_MARK, MART_NOT_NULL, ORDERS19, ORDERS19_COLUMNS,
-                               REPORT_SCHEMA)
+                               REPORT_COMMENT, REPORT_SCHEMA)
 from martforge.session import new_work_dir, stamp
 from martforge.sources import feeds
 from martforge.sources import tables
-from martforge.sources.tables import read_extract, read_table, read_warehouse, stage
+from martforge.sources.tables import read_extract, read_table, read_warehouse, stage_named
 
 #: Stamp of the load run the load jobs apply, and of its replay a day later.
 LOAD_STAMP = stamp("2025-07-01 03:00:00")
@@ -48,6 +48,16 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.report_detail(w["f_order"], w["d_product"], w["d_craftsman"], w["d_customer"])
 
 
+def _stored_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report detail written once, for jobs that read it in several branches."""
+    return tables.stage(_detail(spark, data_dir), new_work_dir(spark, "detail"), "detail")
+
+
+def _stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conformed orders written once, for merges that look at them several times."""
+    return tables.stage(feeds.conformed_orders(read_extract(spark, data_dir)), new_work_dir(spark, "orders"), "conformed_orders")
+
+
 # --- sources -----------------------------------------------------------------------------
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +90,8 @@ def source_external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four feeds conformed, united and de-duplicated, staged once for later readers."""
-    out = new_work_dir(spark, "conformed")
-    return stage(feeds.conformed_orders(read_extract(spark, data_dir)), out, "conformed_orders")
+    """The four feeds conformed, united and de-duplicated, staged once for later readers in place of an earlier copy."""
+    return stage_named(feeds.conformed_orders(read_extract(spark, data_dir)), "conformed_orders")
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +142,7 @@ def load_stamp(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) ->
 def _dimension_upsert(spark: SparkSession, data_dir: str, table: str, touch: str = "always",
                       ts: datetime = LOAD_STAMP) -> DataFrame:
     dim = {d.table: d for d in warehouse.DIMENSIONS}[table]
-    conformed = feeds.conformed_orders(read_extract(spark, data_dir))
+    conformed = _stored_orders(spark, data_dir)
     target = read_table(spark, data_dir, table)
     return warehouse.upsert_dimension(target, conformed, dim, ts, touch).drop(ACTION)
 
@@ -162,7 +171,7 @@ def merge_upsert(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP)
     """Every row of the merged product dimension with what the merge did to it
     (``insert``, ``update`` or ``keep``)."""
     dim = {d.table: d for d in warehouse.DIMENSIONS}["d_product"]
-    conformed = feeds.conformed_orders(read_extract(spark, data_dir))
+    conformed = _stored_orders(spark, data_dir)
     merged = warehouse.upsert_dimension(read_table(spark, data_dir, "d_product"), conformed, dim, ts)
     return merged.withColumnRenamed(ACTION, "action")
 
@@ -227,7 +236,7 @@ def load_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_erased_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, birthdays and product types that the load overwrites with NULL."""
-    loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))
+    loadable = feeds.loadable_orders(_stored_orders(spark, data_dir))
     return audit.erased_values(_warehouse(spark, data_dir), loadable)
 
 
@@ -238,7 +247,7 @@ def warehouse_load_rejected_facts(spark: SparkSession, data_dir: str) -> DataFra
 
 def warehouse_load_changes(spark: SparkSession, data_dir: str, ts: datetime = LOAD_STAMP) -> DataFrame:
     """Rows the load inserts, updates and keeps in each warehouse table."""
-    loadable = feeds.loadable_orders(feeds.conformed_orders(read_extract(spark, data_dir)))
+    loadable = feeds.loadable_orders(_stored_orders(spark, data_dir))
     return warehouse.load_changes(_warehouse(spark, data_dir), loadable, ts)
 
 
@@ -263,9 +272,9 @@ def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- star and per-fact columns -----------------------------------------------------------------
 
 def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order star materialised once in the run's shared folder and read back, so its
-    several readers share one computation and survive a lost executor."""
-    return stage(_star(spark, data_dir), new_work_dir(spark, "snapshot"), "order_star")
+    """The order star materialised once in the run's shared folder, in place of an earlier copy, so
+    its several readers share one computation and survive a lost executor."""
+    return stage_named(_star(spark, data_dir), "order_star")
 
 
 def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +291,7 @@ def filter_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
     Each fact is joined to its own customer-month report row, one row per key, so the join
     never multiplies facts.
     """
-    detail = _detail(spark, data_dir)
+    detail = _stored_detail(spark, data_dir)
     favourites = report.measures_and_favourites(detail).select(
         *report.PERIOD_KEY, "top_product_category", "top_craftsman_id")
     return detail.join(favourites, report.PERIOD_KEY, "inner").where(
@@ -441,14 +450,15 @@ def join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Plain equality on both keys: rows with a NULL reporting month match nothing and drop.
     """
-    totals = _measures(spark, data_dir).select(*report.PERIOD_KEY, "count_order")
-    return category_counts(spark, data_dir).join(totals, report.PERIOD_KEY, "inner")
+    detail = _stored_detail(spark, data_dir)
+    totals = report.monthly_measures(detail).select(*report.PERIOD_KEY, "count_order")
+    return report.category_counts(detail).join(totals, report.PERIOD_KEY, "inner")
 
 
 def shared_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly order counts and the all-time favourite craftsman, two branches over one
     shared report detail."""
-    detail = _detail(spark, data_dir)
+    detail = _stored_detail(spark, data_dir)
     monthly = detail.groupBy(*report.PERIOD_KEY).agg(F.count("order_id").alias("count_order"))
     favourite = report.top_craftsman(report.craftsman_counts(detail)).select("customer_id", "top_craftsman_id")
     return monthly.join(favourite, "customer_id", "inner")
@@ -456,7 +466,7 @@ def shared_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, favourite type and favourite craftsman joined per customer and month."""
-    return report.measures_and_favourites(_detail(spark, data_dir)).select(
+    return report.measures_and_favourites(_stored_detail(spark, data_dir)).select(
         *report.PERIOD_KEY, "count_order", "customer_money", "top_product_category", "top_craftsman_id")
 
 
@@ -541,9 +551,9 @@ def mart_period_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report stored as a typed table with column descriptions and read back."""
+    """The report as the catalog's table ``customer_report``, with descriptions of table and columns."""
     rows = customer_monthly_report(spark, data_dir)
-    return tables.replace_table(rows, REPORT_SCHEMA, new_work_dir(spark, "report-table"), "customer_report")
+    return tables.replace_catalog_table(rows, REPORT_SCHEMA, new_work_dir(spark, "report-table"), "customer_report", REPORT_COMMENT)
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,6 +191,7 @@ MART_COLUMNS = MART_SCHEMA.fieldNames()
 #: Report columns without the stored row id.
 REPORT_COLUMNS = MART_COLUMNS[1:]
 REPORT_SCHEMA = StructType(MART_SCHEMA.fields[1:])
+REPORT_COMMENT = "Orders, spend and favourites of each customer by month"
 #: Columns a refresh overwrites on a matched mart row.
 MART_BUSINESS_COLUMNS = [c for c in REPORT_COLUMNS if c not in ("customer_id", "report_period")]
 MART_KEY = ["customer_id", "report_period"]

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from martforge.schemas import EXTRACT_TABLES, TABLE_SCHEMAS, WAREHOUSE_TABLES
+from martforge.session import checkpoint_root
 
 
 class SchemaMismatch(ValueError):
@@ -127,6 +128,32 @@ def copy_table(spark: SparkSession, source_dir: str, target_dir: str, name: str,
         write_table(spark.read.parquet(path), target_dir, name, partition_by=partition_by)
 
 
+def stage_named(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` as this run's one staged copy called ``name``, replacing an earlier one.
+
+    A frame that still reads the earlier copy can no longer be used. The copy lies in a folder of the
+    running application, so it never replaces that of another run.
+    """
+    spark = df.sparkSession
+    return stage(df, f"{checkpoint_root(spark)}/martforge/staged-{spark.sparkContext.applicationId}", name)
+
+
+def replace_catalog_table(df: DataFrame, schema: StructType, folder: str, name: str, comment: str) -> DataFrame:
+    """Store ``df`` as the typed catalog table ``name`` with a description, in place of any earlier one.
+
+    The rows go to ``folder``; the catalog then names the new files, and those of the earlier table stay
+    where they are. A table whose files belong to the catalog is not replaced but raises, since dropping
+    it would delete them.
+    """
+    spark = df.sparkSession
+    replace_table(df, schema, folder, name)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not a table of this library")
+        spark.sql(f"DROP TABLE {name}")
+    return spark.catalog.createTable(name, path=table_path(folder, name), source="parquet", schema=schema, description=comment)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists; one that exists but holds no readable Parquet table raises."""
     try:
