@@ -9,6 +9,8 @@ of the template's pairs. Only built-in DataFrame functions run, and only votes a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Sentences that licences are known by; they count even if a few words differ. At most 64 word pairs each.
+#: Sentences that licences are known by; they count even if a few words differ.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2.0",
@@ -34,14 +36,33 @@ SENTENCES = {
     "this work has been dedicated to the public domain": "public-domain",
 }
 
+#: Whole licence texts, in lower case and without punctuation.
+TEXTS = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+    "and this permission notice shall be included in all copies or substantial portions of the software the software is "
+    "provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+    "merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright "
+    "holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+    "arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies the software is provided as "
+    "is and the author disclaims all warranties with regard to this software including all implied warranties of "
+    "merchantability and fitness in no event shall the author be liable for any special direct indirect or consequential "
+    "damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+    "negligence or other tortious action arising out of or in connection with the use or performance of this software": "isc",
+}
+
 
 def _template_pairs(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
     """One row per word pair of every template; as small as the templates are."""
     rows = []
     for template, label in templates.items():
         words = template.split()
-        if not 2 <= len(words) <= 65:
-            raise ValueError(f"a template needs 2 to 65 words: {template!r}")
+        if len(words) < 2:
+            raise ValueError(f"a template needs two words: {template!r}")
         for at, (first, second) in enumerate(zip(words, words[1:])):
             rows.append(F.struct(F.lit(template).alias("template"), F.lit(label).alias("label"), F.lit(len(words)).alias("length"),
                                  F.lit(at).alias("at"), F.lit(first).alias("first"), F.lit(second).alias("second")))
@@ -66,22 +87,26 @@ def scan_licences(docs: DataFrame, templates: dict[str, str], min_coverage: floa
         .select("row", "id", "place", F.col("word.first").alias("w1"), F.col("word.second").alias("w2"))
     )
     known = F.broadcast(_template_pairs(docs.sparkSession, templates))
+    # Which of the template's pairs a diagonal holds: a bit each, in as many numbers as the longest template needs.
+    parts = [f"found_{k}" for k in range(max((len(t.split()) - 2) // 64 + 1 for t in templates))]
+    bit = F.expr("shiftleft(1L, at % 64)")
+    covered = reduce(lambda a, b: a + b, [F.bit_count(x) for x in parts])
     same = (F.xxhash64("w1", "w2") == F.col("pair")) & (F.col("w1") == F.col("first")) & (F.col("w2") == F.col("second"))
     diagonals = (
         pairs.join(known, same, "left")
         .groupBy("row", "id", "template", "label", "length", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.max("place").alias("last_place"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("found"))
+        .agg(F.max("place").alias("last_place"), *[F.bit_or(F.when(F.expr("at div 64") == k, bit).otherwise(F.lit(0))).alias(x) for k, x in enumerate(parts)])
     )
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    full = F.bit_count("found") == F.col("length") - 1
+    full = covered == F.col("length") - 1
     spans = (
         diagonals.withColumn("apart", (F.col("diagonal") - F.lag("diagonal").over(along) > max_shift).cast("int"))
         .withColumn("run", F.sum(F.coalesce("apart", F.lit(0))).over(along))
         .groupBy("row", "id", "template", "label", "length", "run")
-        .agg(F.max("last_place").alias("last_place"), F.min("diagonal").alias("start"), F.bit_or("found").alias("found"),
+        .agg(F.max("last_place").alias("last_place"), F.min("diagonal").alias("start"), *[F.bit_or(x).alias(x) for x in parts],
              F.array_sort(F.collect_set(F.when(full, F.col("diagonal")))).alias("exact"))
-        .withColumn("coverage", F.bit_count("found") / (F.col("length") - 1))
+        .withColumn("coverage", covered / (F.col("length") - 1))
     )
     span = F.struct("template", "label", "start", "coverage", "exact")
     return spans.groupBy("row", "id").agg(
@@ -96,7 +121,7 @@ def _labels(spans: Column) -> Column:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the short licence phrases stand, and every licence found."""
-    scanned = scan_licences(read_table(spark, data_dir, "documents"), PHRASES | SENTENCES)
+    scanned = scan_licences(read_table(spark, data_dir, "documents"), PHRASES | SENTENCES | TEXTS)
     phrases = F.filter("spans", lambda s: s.template.isin(*PHRASES) & (F.size(s.exact) > 0))
     return (
         scanned.withColumn("phrases", phrases)

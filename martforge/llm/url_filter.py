@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import read_table
+from martforge.llm.common import read_table, stored
 
 #: Verdicts for a host with its subdomains and the start of a path; the longest that fits decides.
 RULES = {
@@ -103,11 +103,11 @@ def host_reputation(pages: DataFrame, z: float = 1.645) -> DataFrame:
     def split(host: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([registered_domain(h, rules) for h in host], columns=["domain", "suffix"])
 
-    hosts = (
+    # Stored, since every level of the prior looks at it.
+    hosts = stored(
         pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
         .withColumn("name", split("host"))
-        .select("host", "n", "bad", "name.*")
-    )
+        .select("host", "n", "bad", "name.*"), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = suffixes.agg(((F.coalesce(F.sum("bad"), F.lit(0.0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("rate")).first().rate

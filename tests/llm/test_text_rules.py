@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from martforge.llm.licences import PHRASES, SENTENCES, scan_licences
+from martforge.llm.licences import PHRASES, SENTENCES, TEXTS as WHOLE, scan_licences
 from martforge.llm.line_dedup import drop_repeated_lines, keep_bitmaps, with_bitmaps, kept_lines
 from martforge.llm.quality import measured, quality_filter
 
@@ -67,3 +67,15 @@ def test_a_line_that_fills_many_partitions(spark):
     out = with_bitmaps(docs, keep_bitmaps(docs)).select("row.doc_id", "text", "bitmap").collect()
     lines = {r.doc_id: kept_lines(r.text, r.bitmap)[1] for r in out}
     assert all(len(lines[i]) == (2 if i == 2999 else 1) for i in range(3000))
+
+
+def test_whole_licence_texts_are_found_despite_edits(spark):
+    text = next(iter(WHOLE)).split()
+    edited = [*text[:30], "really", *text[30:90], *text[92:120], "altered", *text[121:]]
+    # A made-up legal text that shares words and turns of phrase.
+    unrelated = ("the tenant shall be liable for any claim damages or other liability arising from the use of the premises and "
+                 "the above notice shall be included in all copies of the contract whether in an action of contract or otherwise ") * 4
+    docs = spark.createDataFrame([(1, "Copyright 2020. " + " ".join(edited).upper()), (2, unrelated), (3, " ".join(text[:60]))], "doc_id long, text string")
+    found = {r.id: {s.label: s for s in r.spans} for r in scan_licences(docs, WHOLE).collect()}
+    assert set(found[1]) == {"mit"} and found[1]["mit"].coverage > 0.9 and abs(found[1]["mit"].start - 2) <= 3
+    assert found[2] == found[3] == {}
