@@ -23,8 +23,8 @@ from pyspark.sql.types import StringType, StructType
 
 from martforge.llm.common import stored
 
-#: Words of short texts that are searched together for repeated blocks; bounds the arrays' size.
-TOGETHER = 1 << 20
+#: Bytes of text that are searched together for repeated blocks; bounds the arrays' size.
+TOGETHER = 1 << 21
 #: A run has at least this many periods, and at least this many words.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
@@ -94,16 +94,19 @@ def _tiles(texts: list[bytes]) -> list[list[dict] | None]:
 
 
 def _scan(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
+    """Rows with their tiles, or else their collapsed text; a batch leaves in parts, as soon as each is searched."""
     for batch in batches:
-        texts = [x.as_py() or b"" for x in batch["row"].field(text_column).cast(pa.binary())]
-        tiles, start, size = [], 0, 0
+        texts = batch["row"].field(text_column).cast(pa.binary())
+        part, start, size = [], 0, 0
         for at, text in enumerate(texts, 1):
-            size += len(text)
-            if size > 4 * TOGETHER or at == len(texts):
-                tiles += _tiles(texts[start:at])
-                start, size = at, 0
-        whole = [None if tile else b" ".join(text.split()).decode() for text, tile in zip(texts, tiles)]
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(tiles, TILES), pa.array(whole, pa.string())], ["row", "tiles", "collapsed"])
+            part.append(text.as_py() or b"")
+            size += len(part[-1])
+            if size > TOGETHER or at == len(texts):
+                tiles = _tiles(part)
+                whole = [None if tile else b" ".join(text.split()).decode() for text, tile in zip(part, tiles)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"].slice(start, at - start), pa.array(tiles, TILES), pa.array(whole, pa.string())], ["row", "tiles", "collapsed"])
+                part, start, size = [], at, 0
 
 
 def z_function(words: list) -> list[int]:
