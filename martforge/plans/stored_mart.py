@@ -57,7 +57,7 @@ class StoredMart:
             # The months are literals, so only their partitions are read and written again.
             of_months = reduce(lambda a, b: a | b, [F.col("report_period").eqNullSafe(F.lit(m)) for m in months])
             merged = upsert_rows(mart.where(of_months), changed, MART_KEY, "id", used_ids=mart).drop(ACTION)
-            content = stage(merged.repartitionByRange("report_period", "customer_id"), folder, "months")
+            content = stage(merged.hint("rebalance", "report_period"), folder, "months")
             enforce(constraint_check(content, ["id"], "id"), MART_TABLE)
         write_table(self.spark.createDataFrame([(step, mark)] if mark else [], LOG_SCHEMA), folder, "log_row")
 
