@@ -74,6 +74,11 @@ def platform_fee(spend: Column) -> Column:
     return F.round(decimal_multiply(spend, PLATFORM_RATE), 0).cast("bigint")
 
 
+def comparable_text(col: str | Column) -> Column:
+    """Text in lower case without white space, Unicode's included, at either end."""
+    return F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+\z", "")
+
+
 def load_stamp(ts: datetime) -> Column:
     """The run's load stamp as a constant, fixed once per run so every row of it agrees."""
     return F.lit(ts).cast("timestamp_ntz")

@@ -17,7 +17,7 @@ from martforge.functions import columns as cols
 from martforge.operators import checks
 from martforge.operators.ranking import row_number_within, sorted_positions
 from martforge.operators.upsert import ACTION
-from martforge.plans import audit, incremental, repair, report, warehouse
+from martforge.plans import audit, customers, incremental, repair, report, settlement, warehouse
 from martforge.plans import star
 from martforge.schemas import (CUSTOMER, EMPTY_LOG_MARK, MART_NOT_NULL, ORDERS19, ORDERS19_COLUMNS,
                                REPORT_COMMENT, REPORT_SCHEMA)
@@ -234,6 +234,17 @@ def load_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.report_restatement(customer_monthly_report(spark, data_dir), after)
 
 
+def craftsman_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each craftsman is owed after the load, for orders that became done or no longer are."""
+    loaded = _load(spark, data_dir, data_dir, LOAD_STAMP, "load").tables()
+    return settlement.craftsman_settlement(_warehouse(spark, data_dir), loaded)
+
+
+def warehouse_double_counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that the loaded warehouse counts more than once since a price or a spelling changed."""
+    return settlement.double_counted_orders(_load(spark, data_dir, data_dir, LOAD_STAMP, "load").tables())
+
+
 def load_erased_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses, birthdays and product types that the load overwrites with NULL."""
     loadable = feeds.loadable_orders(_stored_orders(spark, data_dir))
@@ -269,6 +280,19 @@ def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.fact_key_conflicts(read_table(spark, data_dir, "f_order"))
 
 
+# --- customers --------------------------------------------------------------------------------
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer record of warehouse and extract with the person it belongs to."""
+    offered = feeds.conformed_orders(read_extract(spark, data_dir)).select(*customers.IDENTITY)
+    return customers.identity_groups(read_table(spark, data_dir, "d_customer").select(*customers.IDENTITY).unionByName(offered))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and what they spend."""
+    return customers.cohort_retention(_detail(spark, data_dir))
+
+
 # --- star and per-fact columns -----------------------------------------------------------------
 
 def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +374,8 @@ def greatest_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_any_newer(spark: SparkSession, data_dir: str, mark: datetime = DELTA_MARK) -> DataFrame:
     """Star facts touched after the mark through any of the four tables."""
-    return _star(spark, data_dir).where(cols.any_newer(star.STAMP_COLUMNS, mark)).select("order_id")
+    w = _warehouse(spark, data_dir)
+    return incremental.touched_facts(w["f_order"], w["d_customer"], w["d_product"], w["d_craftsman"], mark).select("order_id")
 
 
 def date_diff_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,13 +306,13 @@ def customers_to_recompute(spark: SparkSession, folder: str) -> DataFrame | None
 
 
 def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str | None,
-                   output_dir: str) -> DataFrame:
+                   output_dir: str, recompute: DataFrame | None = None) -> DataFrame:
     """One stored refresh cycle: read mart and log from ``state_dir`` (empty when None or
     absent), refresh against ``tables``, write the new mart and log under ``output_dir``.
 
     Rows that an earlier cycle set aside are refreshed with the mart, so they keep their ids and
-    every row of the report is in one of the two new tables. Customers that a repair listed in
-    ``state_dir`` are recomputed too.
+    every row of the report is in one of the two new tables. Customers in ``recompute``
+    (``customer_id``) and those that a repair listed in ``state_dir`` are recomputed too.
 
     A log without its mart raises: refreshing from an empty mart would keep only the customers
     changed since the log's mark.
@@ -321,6 +321,8 @@ def refresh_tables(spark: SparkSession, tables: dict[str, DataFrame], state_dir:
         raise FileNotFoundError(f"{state_dir} has a load log but no {MART_TABLE}")
     mart = read_mart(spark, state_dir).unionByName(read_set_aside(spark, state_dir)) if state_dir else empty_mart(spark)
     log = read_log(spark, state_dir) if state_dir else empty_log(spark)
-    recompute = customers_to_recompute(spark, state_dir) if state_dir else None
+    pending = customers_to_recompute(spark, state_dir) if state_dir else None
+    if pending is not None:
+        recompute = pending if recompute is None else recompute.unionByName(pending).distinct()
     refresh = plan_refresh(tables, mart, log, f"{output_dir}/_stage", recompute=recompute)
     return store_refresh(spark, refresh, log, output_dir)

@@ -86,9 +86,10 @@ def surrogate_lookup(conformed: DataFrame, d_craftsman: DataFrame, d_product: Da
 
 
 def fact_source(keyed: DataFrame) -> DataFrame:
-    """One source row per fact key: the highest source order id wins (NULL lowest), then the
-    greatest completion date and status; identical rows collapse in the same aggregation."""
-    return pick_one_per_key(keyed, FACT_KEY, ["source_order_id"])
+    """One source row per fact key: the highest source order id wins (NULL lowest), then an order that
+    is done, then the greatest completion date and status; identical rows collapse in the same aggregation."""
+    done = keyed.withColumn("_done", F.coalesce(F.col("order_status") == "done", F.lit(False)))
+    return pick_one_per_key(done, FACT_KEY, ["source_order_id", "_done"]).drop("_done")
 
 
 def fact_source_conflicts(keyed: DataFrame) -> DataFrame:
