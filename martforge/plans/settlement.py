@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.columns import comparable_text, platform_fee
@@ -52,12 +52,20 @@ def craftsman_settlement(before: dict[str, DataFrame], after: dict[str, DataFram
         (F.col("gross_money") - fee).cast("decimal(18,2)").alias("payout"))
 
 
-def _spellings(rows: DataFrame, dim: Dimension, texts: list[str]) -> DataFrame:
-    """Ids of ``dim`` with their comparable ``texts``, the exact ones as ``<dim>_form``, and whether other rows look alike."""
-    compared = rows.select(dim.id_col, F.struct(*texts).alias(f"{dim.name}_form"), *[comparable_text(c).alias(c) for c in texts],
-                           *[c for c in dim.keys if c not in texts]).dropna(subset=texts)
-    alike = compared.groupBy(*texts).agg((F.count(F.lit(1)) > 1).alias(f"{dim.name}_varies"))
-    return compared.join(alike, texts)
+def _spellings(rows: DataFrame, dim: Dimension, texts: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Numbers that stand for the ``texts`` of ``dim``, so that facts need not carry them.
+
+    First each id with the lowest id of its exact texts (``<dim>_form``) and that of its comparable ones
+    (``<dim>_alike``), whether other rows look alike, and its other key columns; then the comparable
+    texts of each ``<dim>_alike``.
+    """
+    form, alike = f"{dim.name}_form", f"{dim.name}_alike"
+    forms = rows.dropna(subset=texts).groupBy(*texts).agg(F.min(dim.id_col).alias(form), F.count(F.lit(1)).alias("n"))
+    compared = forms.select(form, "n", *[comparable_text(c).alias(c) for c in texts])
+    groups = compared.groupBy(*texts).agg(F.min(form).alias(alike), (F.sum("n") > 1).alias(f"{dim.name}_varies"))
+    numbers = compared.join(groups, texts).select(form, alike, f"{dim.name}_varies")
+    ids = rows.select(dim.id_col, *dict.fromkeys([*texts, *dim.keys])).join(forms.select(form, *texts), texts).drop(*texts)
+    return ids.join(numbers, form), groups.select(alike, *texts)
 
 
 def double_counted_orders(tables: dict[str, DataFrame]) -> DataFrame:
@@ -65,19 +73,28 @@ def double_counted_orders(tables: dict[str, DataFrame]) -> DataFrame:
 
     Facts are alike if date, customer, craftsman and product agree but for case and outer white space;
     a NULL agrees with nothing. One row for each group of alike facts with more than one combination of
-    ids. Only facts with a dimension row that resembles another are grouped, which loses no group.
+    ids. Only facts with a dimension row that resembles another are grouped, which loses no group. They
+    are grouped by numbers; only the groups found get their texts.
     """
     texts = {CUSTOMER: CUSTOMER.keys, CRAFTSMAN: CRAFTSMAN.keys, PRODUCT: ["product_name", "product_description"]}
     facts = tables["f_order"].where(F.col("order_created_date").isNotNull()).select("order_created_date", *[d.id_col for d in texts])
+    named = []
     for dim, columns in texts.items():
-        facts = facts.join(_spellings(tables[dim.table], dim, columns), dim.id_col)
-    same = [*[c for columns in texts.values() for c in columns], "order_created_date"]
+        ids, names = _spellings(tables[dim.table], dim, columns)
+        facts = facts.join(ids, dim.id_col)
+        named.append((f"{dim.name}_alike", names))
+    same = [*[alike for alike, _ in named], "order_created_date"]
     varied = facts.where(reduce(lambda a, b: a | b, [F.col(f"{d.name}_varies") for d in texts]))
     combined = varied.groupBy(*same, *[d.id_col for d in texts]).agg(
         F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("customer_form", "craftsman_form", "product_price")])
-    return combined.groupBy(*same).agg(
-        F.count(F.lit(1)).alias("_combinations"), F.sum("n").alias("n_facts"), F.max("n").alias("n_orders"),
+    # Most groups have one combination: they go before the distinct counts, which multiply rows.
+    several = combined.withColumn("_combinations", F.count(F.lit(1)).over(Window.partitionBy(*same))).where("_combinations > 1")
+    found = several.groupBy(*same).agg(
+        F.sum("n").alias("n_facts"), F.max("n").alias("n_orders"),
         F.count_distinct("customer_form").alias("customer_forms"), F.count_distinct("craftsman_form").alias("craftsman_forms"),
         F.count_distinct("product_price").alias("prices"),
-        F.coalesce(F.sum(F.col("n") * F.col("product_price")), F.lit(0)).cast("decimal(18,2)").alias("money"),
-    ).where("_combinations > 1").drop("_combinations")
+        F.coalesce(F.sum(F.col("n") * F.col("product_price")), F.lit(0)).cast("decimal(18,2)").alias("money"))
+    for alike, names in named:
+        found = found.join(names, alike)
+    columns = [c for group in texts.values() for c in group]
+    return found.select(*columns, "order_created_date", "n_facts", "n_orders", "customer_forms", "craftsman_forms", "prices", "money")

@@ -49,6 +49,14 @@ def test_double_counts_by_hand(spark):
                      [("cara", "cara@example.com", "anna", "anna@example.com", "mug", "clay", MAY, 4, 2, 2, 1, 2, money("102.50"))])
 
 
+def test_double_counts_group_facts_by_numbers(spark):
+    """Facts are many and texts long, so no text is a grouping key of the facts' own shuffles."""
+    found = settlement.double_counted_orders(tables(spark, [(5, 10, 1, MAY, "done"), (6, 10, 2, MAY, "done")]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    by_date = [line for line in plan.splitlines() if "Aggregate [" in line and "order_created_date" in line]
+    assert by_date and not any(text in line for line in by_date for text in ("_name", "_email", "description"))
+
+
 def test_loaded_warehouse(spark, data_root, scratch):
     data = f"{data_root}/odd"
     loaded = warehouse.warehouse_load(spark, data, data, f"{scratch}/loaded", ts("2025-07-01 03:00:00")).tables()
