@@ -64,6 +64,25 @@ def test_catch_up_logs_each_run_and_ends_at_the_full_report(spark, data_root, sc
     assert run.catch_up(spark, w, f"{scratch}/mart").count() == 0
 
 
+def test_catch_up_writes_months_once_for_all_runs(spark, data_root, scratch, monkeypatch):
+    w = read_warehouse(spark, f"{data_root}/sf0.001")
+    mart = StoredMart(spark, f"{scratch}/mart")
+    mart.refresh({n: df.where(F.col("load_dttm") <= F.lit(datetime(2025, 6, 26))) for n, df in w.items()})
+    replace, append, calls, seen = StoredMart._replace_months, stored_mart.append_rows, [], []
+    monkeypatch.setattr(StoredMart, "_replace_months", lambda self, path: (calls.append(path), replace(self, path)))
+
+    def logs(*args):
+        append(*args)
+        seen.append((incremental.read_mark(mart.log()), mart.rows().count(), mart.rows().select("id").distinct().count()))
+
+    monkeypatch.setattr(stored_mart, "append_rows", logs)
+    assert run.catch_up(spark, w, f"{scratch}/mart").count() == len(seen) > 2 and len(calls) == 1
+    # After each run the mart has the rows of the report over what that run could see.
+    for mark, rows, ids in seen[:2]:
+        report = customer_monthly_report(*[w[n].where(F.col("load_dttm") <= F.lit(mark)) for n in ("f_order", "d_customer", "d_product", "d_craftsman")])
+        assert rows == ids == report.count()
+
+
 def test_only_changed_months_are_rewritten(spark, data_root, scratch):
     w = read_warehouse(spark, f"{data_root}/sf0.001")
     mart = StoredMart(spark, f"{scratch}/mart")
