@@ -17,12 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from martforge.llm.common import read_table, fold
+from martforge.llm.common import fold, read_table, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: Letters of the longest parts of words.
+LONGEST = 4
 #: Scores of unknown words that are remembered before the memory is cleared.
 REMEMBERED = 200_000
+#: Words and parts rarer than one in this many of their language's are not in the model.
+RAREST = 1_000_000
+#: Counts that a task collects before it passes them on.
+COLLECTED = 300_000
 #: Hashes of ids are taken modulo this number to draw a sample.
 DRAWS = 1 << 40
 
@@ -31,29 +37,52 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
+def _summed(counted: Iterable[tuple[tuple, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``names`` and ``n``, with equal keys that come close together summed up."""
+    counts: Counter = Counter()
+
+    def batch() -> pa.RecordBatch:
+        columns = [*zip(*counts), counts.values()] if counts else [()] * (len(names) + 1)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * len(names) + [pa.int64()])], [*names, "n"])
+
+    for key, n in counted:
+        counts[key] += n
+        if len(counts) >= COLLECTED:
+            yield batch()
+            counts.clear()
+    yield batch()
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter = Counter()
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            counts.update((lang, w) for w in words_of(text.as_py()))
-        langs, words = zip(*counts) if counts else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], ["lang", "word", "n"])
+    texts = ((lang, text.as_py()) for batch in batches for lang, text in zip(batch["lang"].to_pylist(), batch["text"]))
+    return _summed((((lang, word), n) for lang, text in texts for word, n in Counter(words_of(text)).items()), ["lang", "word"])
+
+
+def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts are told apart by length, so that ``<a`` and a word's own two letters never mix."""
+    words = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n"))))
+    return _summed((((lang, str(size), part), n) for lang, word, n in words for size in range(1, LONGEST + 1) for part in _parts(word, size)),
+                   ["lang", "size", "part"])
+
+
+def _common(counts: DataFrame, group: list[str]) -> list[tuple]:
+    """Rows of ``counts`` that make up at least one in :data:`RAREST` of their group: a bounded number."""
+    totals = F.broadcast(counts.groupBy(*group).agg(F.sum("n").alias("total")))  # a few rows for each language
+    return sorted(map(tuple, counts.join(totals, group).where(F.col("n") * RAREST >= F.col("total")).select(*counts.columns).collect()))
 
 
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams of up to ``longest`` letters."""
+    """Log frequencies per language of words and of character n-grams of up to :data:`LONGEST` letters."""
 
-    def __init__(self, counts: list[tuple[str, str, int]], longest: int = 4):
-        self.langs = sorted({lang for lang, _, _ in counts})
+    def __init__(self, word_counts: list[tuple[str, str, int]], part_counts: list[tuple[str, str, str, int]]):
+        self.langs = sorted({lang for lang, *_ in part_counts})
         column = {lang: i for i, lang in enumerate(self.langs)}
         words: dict[str, np.ndarray] = {}
-        parts: list[dict[str, np.ndarray]] = [{} for _ in range(longest)]
-        for lang, word, n in counts:
+        parts: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST)]
+        for lang, word, n in word_counts:
             words.setdefault(word, np.zeros(len(column)))[column[lang]] += n
-            for size, table in enumerate(parts, 1):
-                for part in _parts(word, size):
-                    table.setdefault(part, np.zeros(len(column)))[column[lang]] += n
+        for lang, size, part, n in part_counts:
+            parts[int(size) - 1].setdefault(part, np.zeros(len(column)))[column[lang]] += n
         self.words = _logs(words)
         self.parts = [_logs(table) for table in parts]
 
@@ -138,14 +167,14 @@ class Likeness(dict):
         return sum(map(self.__getitem__, words)) / max(1, len(words))
 
 
-def labelled_sample(docs: DataFrame, max_docs: int, lang_column: str = "lang", text_column: str = "text",
-                    id_column: str = "doc_id") -> DataFrame:
-    """``lang, text`` of about ``max_docs`` documents of each language, or of all if it has fewer.
+def labelled_texts(docs: DataFrame, max_docs: int | None = None, lang_column: str = "lang", text_column: str = "text",
+                   id_column: str = "doc_id") -> DataFrame:
+    """``lang, text`` of all documents that have both.
 
-    They are spread evenly by a hash of their id. Rows without a language or text are left out.
+    With ``max_docs``, about that many of each language, or all if it has fewer, spread evenly by a hash of their id.
     """
     labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    large = labelled.groupBy(lang_column).count().where(F.col("count") > max_docs).collect()
+    large = labelled.groupBy(lang_column).count().where(F.col("count") > max_docs).collect() if max_docs else []
     if large:
         limits = F.create_map(*[x for lang, n in large for x in (F.lit(lang), F.lit(DRAWS * max_docs // n).cast("long"))])
         limit = F.coalesce(F.try_element_at(limits, F.col(lang_column)), F.lit(DRAWS))
@@ -153,27 +182,29 @@ def labelled_sample(docs: DataFrame, max_docs: int, lang_column: str = "lang", t
     return labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
 
 
-def train(docs: DataFrame, max_docs: int = 1_000, lang_column: str = "lang", text_column: str = "text",
+def train(docs: DataFrame, max_docs: int | None = None, lang_column: str = "lang", text_column: str = "text",
           id_column: str = "doc_id") -> LanguageModel:
-    """Learn from about ``max_docs`` labelled documents of each language, or all if it has fewer.
+    """Learn from all labelled documents, or from about ``max_docs`` of each language if given.
 
-    This bound alone keeps the model's size apart from the corpus's; every word of the sample is
-    learned. Without any labelled row the model knows no language.
+    Every word is counted, and its letters teach the character n-grams. Words that make up less than a
+    millionth of their language are then known by these alone, which keeps the model's size apart from the
+    corpus's. Without any labelled row the model knows no language.
     """
-    counts = (
-        labelled_sample(docs, max_docs, lang_column, text_column, id_column)
+    counts = stored(
+        labelled_texts(docs, max_docs, lang_column, text_column, id_column)
         .mapInArrow(_count_words, "lang string, word string, n long")
         .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-    )
-    return LanguageModel(sorted(map(tuple, counts.collect())))
+        .agg(F.sum("n").alias("n")), "word-counts")
+    parts = stored(counts.mapInArrow(_count_parts, "lang string, size string, part string, n long")
+                   .groupBy("lang", "size", "part").agg(F.sum("n").alias("n")), "part-counts")
+    return LanguageModel(_common(counts, ["lang"]), _common(parts, ["lang", "size"]))
 
 
-def likeness_limits(docs: DataFrame, model: LanguageModel, margin: float = 1.2, least_docs: int = 20, max_docs: int = 1_000,
+def likeness_limits(docs: DataFrame, model: LanguageModel, margin: float = 1.2, least_docs: int = 20,
                     **columns: str) -> dict[str, float]:
     """The likeness below which a text is in none of the learned languages, for each of them.
 
-    It lies ``margin`` below the median of the language's labelled documents: the parts of such a
+    It lies ``margin`` below the median of all of the language's labelled documents: the parts of such a
     text are over three times rarer. Languages with fewer than ``least_docs`` documents say too
     little about what is usual and get no limit.
     """
@@ -185,8 +216,8 @@ def likeness_limits(docs: DataFrame, model: LanguageModel, margin: float = 1.2,
         for langs, texts in batches:
             yield pd.Series([usual[x].of(t) if x in usual and words_of(t) else None for x, t in zip(langs, texts)], dtype="float64")
 
-    sample = labelled_sample(docs, max_docs, **columns).select("lang", likeness("lang", "text").alias("likeness"))
-    medians = sample.groupBy("lang").agg(F.count("likeness").alias("n"), F.percentile_approx("likeness", 0.5).alias("median"))
+    found = labelled_texts(docs, **columns).select("lang", likeness("lang", "text").alias("likeness"))
+    medians = found.groupBy("lang").agg(F.count("likeness").alias("n"), F.percentile_approx("likeness", 0.5).alias("median"))
     return {r.lang: r.median - margin for r in medians.where(F.col("n") >= least_docs).collect()}
 
 

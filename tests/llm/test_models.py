@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martforge.llm.common import read_table
-from martforge.llm.language import document_languages, train
+from martforge.llm.language import Likeness, document_languages, likeness_limits, train
 from martforge.llm.packing import pack, pack_documents
 from martforge.llm.pieces import decode, encode, document_pieces, encode_documents, load_vocabulary, decode_documents
 from martforge.llm.topk import top_k
@@ -34,6 +34,18 @@ def test_rare_languages_are_learned_beside_common_ones(spark):
     assert model.langs == ["en", "es"] and {"the", "la", "casa"} <= set(model.words[0])
 
 
+def test_all_labelled_documents_are_learned(spark):
+    # Made-up texts: 3,000 documents of one language, each with a word of its own.
+    letters = "abcdefghij"
+    own = ["".join(letters[int(d)] for d in f"{i:04}") for i in range(3000)]
+    docs = spark.createDataFrame([(i, f"the house {w}", "en") for i, w in enumerate(own)], "doc_id long, text string, lang string")
+    model = train(docs)
+    assert set(model.words[0]) == {"the", "house", *own}
+    usual = Likeness(model, "en")
+    median = float(np.median([usual.of(f"the house {w}") for w in own]))
+    assert abs(likeness_limits(docs, model, margin=0)["en"] - median) < 1e-3
+
+
 def test_every_word_of_the_sample_is_learned(spark):
     # Made-up words, each in one document only.
     rows = [(i, " ".join(f"{x}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for x in map(chr, range(97, 123))), "en") for i in range(100)]
