@@ -6,6 +6,7 @@ from martforge.sources import feeds
 from martforge.sources.tables import SchemaMismatch, read_extract, scan_table, write_table
 from martforge.schemas import TABLE_SCHEMAS
 from tests.builders import d, frame, money, write_tables
+from tests.compare import same_rows
 
 import pytest
 
@@ -68,3 +69,11 @@ def test_scan_rejects_missing_or_mistyped_columns(spark, scratch):
         scan_table(spark, f"{scratch}/missing.parquet", TABLE_SCHEMAS["ext_customers"])
     with pytest.raises(SchemaMismatch, match="customer_birthday is string"):
         scan_table(spark, f"{scratch}/typed.parquet", TABLE_SCHEMAS["ext_customers"])
+
+
+def test_rejects_from_staged_rows(spark, scratch):
+    ex = extract(spark, scratch)
+    write_table(feeds.feed_rows(ex), f"{scratch}/staged", "rows")
+    rows = spark.read.parquet(f"{scratch}/staged/rows.parquet")
+    assert rows.count() == 8
+    assert same_rows(feeds.load_rejects({**ex, "craft_market_wide": None}, rows), feeds.load_rejects(ex))

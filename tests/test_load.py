@@ -6,6 +6,7 @@ import pytest
 
 from martforge.operators.upsert import ACTION
 from martforge.plans import warehouse
+from martforge.sources import feeds
 from martforge.sources.feeds import conformed_orders, loadable_orders
 from martforge.sources.tables import read_extract, read_warehouse, write_table
 from tests.compare import same_rows
@@ -53,3 +54,24 @@ def test_replayed_load_adds_no_facts(spark, data_root, scratch):
     again = warehouse.warehouse_load(spark, data, f"{scratch}/first", f"{scratch}/second", ts("2025-07-02 03:00:00"))
     for name, table in first.tables().items():
         assert same_rows(again.tables()[name].drop("load_dttm"), table.drop("load_dttm"))
+
+
+def test_repeated_orders_change_no_table(spark, data_root, scratch):
+    data, twice = f"{data_root}/odd", f"{scratch}/twice"
+    for name, rows in {**read_extract(spark, data), **read_warehouse(spark, data)}.items():
+        write_table(rows.unionByName(rows) if name == "craft_market_wide" else rows, twice, name)
+    once = warehouse.warehouse_load(spark, data, data, f"{scratch}/once", TS)
+    again = warehouse.warehouse_load(spark, twice, twice, f"{scratch}/again", TS)
+    assert again.rejects == once.rejects
+    for name, table in once.tables().items():
+        assert same_rows(again.tables()[name], table)
+    for name in ("merge_key_conflicts", "fact_key_source_conflicts", "undated_facts"):
+        assert same_rows(*[spark.read.parquet(f"{scratch}/{run}/{name}.parquet") for run in ("again", "once")])
+
+
+def test_load_meets_parent_tables_once(spark, data_root, scratch, monkeypatch):
+    made = []
+    feeds_of = feeds.feeds
+    monkeypatch.setattr(feeds, "feeds", lambda extract: made.append(1) or feeds_of(extract))
+    warehouse.warehouse_load(spark, f"{data_root}/odd", f"{data_root}/odd", f"{scratch}/out", TS)
+    assert len(made) == 1
