@@ -7,29 +7,37 @@ import pytest
 from martforge import jobs
 from martforge.operators import spread
 from martforge.sources.tables import read_table
+from tests.builders import d, money, ts, write_tables
 
+T = ts("2025-01-02 02:00:00")
+N = 400
 
-def _rows_per_task(df):
-    return [n for n in df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()]
 
+@pytest.fixture()
+def folder(spark, scratch, monkeypatch) -> str:
+    """One order for each of 400 customers, at most 10 rows for a task."""
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    write_tables(spark, scratch, {
+        "d_craftsman": [(1, "Anna", None, None, "anna@example.com", T)],
+        "d_product": [(1, "mug", "clay mug", "decor", money("25.00"), T)],
+        "d_customer": [(i, f"c{i}", None, None, f"c{i}@example.com", T) for i in range(N)],
+        "f_order": [(i, 1, 1, i, d("2024-01-05"), None, "created", T) for i in range(N)]})
+    return scratch
 
-def test_tasks_grow_with_the_table(spark, data_root, monkeypatch):
-    facts = read_table(spark, f"{data_root}/sf0.01", "f_order")
-    assert spread.tasks_for(facts) == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(spread, "ROWS_PER_TASK", 500)
-    assert spread.tasks_for(facts) == -(-facts.count() // 500)
+
+def test_tasks_grow_with_the_table(spark, folder):
+    facts = read_table(spark, folder, "f_order")
+    assert spread.tasks_for(facts) == max(N // 10, spark.sparkContext.defaultParallelism)
+    assert spread.tasks_for(facts.limit(0)) == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("job", [jobs.category_counts, jobs.window_row_number, jobs.top_category])
-def test_no_task_groups_more_than_its_share(spark, data_root, monkeypatch, job):
-    monkeypatch.setattr(spread, "ROWS_PER_TASK", 500)
-    sizes = _rows_per_task(job(spark, f"{data_root}/sf0.01"))
-    assert len(sizes) == spread.tasks_for(read_table(spark, f"{data_root}/sf0.01", "f_order"))
-    assert max(sizes) < 1000
-
-
-def test_retention_deals_out_both_steps(spark, data_root, monkeypatch):
-    monkeypatch.setattr(spread, "ROWS_PER_TASK", 500)
-    plan = jobs.customer_cohort_retention(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
-    tasks = spread.tasks_for(read_table(spark, f"{data_root}/sf0.01", "f_order"))
-    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+def test_no_task_groups_more_than_its_share(spark, folder, job):
+    sizes = job(spark, folder).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == spread.tasks_for(read_table(spark, folder, "f_order"))
+    assert sum(sizes) == N and max(sizes) < N / 8
+
+
+def test_retention_deals_out_both_steps(spark, folder):
+    plan = jobs.customer_cohort_retention(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {spread.tasks_for(read_table(spark, folder, 'f_order'))}), REPARTITION_BY_NUM") == 2
