@@ -10,7 +10,8 @@ from martforge.sources import feeds
 from martforge.sources.feeds import conformed_orders, loadable_orders
 from martforge.sources.tables import read_extract, read_warehouse, write_table
 from tests.compare import same_rows
-from tests.builders import d, frame, ts
+from tests.builders import d, frame, ts, write_tables
+from tests.test_feeds import CRAFT, CUST, extract
 
 TS = ts("2025-07-01 03:00:00")
 
@@ -56,11 +57,20 @@ def test_replayed_load_adds_no_facts(spark, data_root, scratch):
         assert same_rows(again.tables()[name].drop("load_dttm"), table.drop("load_dttm"))
 
 
-def test_repeated_orders_change_no_table(spark, data_root, scratch):
-    data, twice = f"{data_root}/odd", f"{scratch}/twice"
-    for name, rows in {**read_extract(spark, data), **read_warehouse(spark, data)}.items():
+@pytest.fixture()
+def folder(spark, scratch) -> str:
+    extract(spark, f"{scratch}/data")
+    write_tables(spark, f"{scratch}/data", {
+        "d_craftsman": [(1, *CRAFT, TS)], "d_product": [], "d_customer": [(3, *CUST, TS)],
+        "f_order": [(9, 2, 1, 3, d("2024-01-05"), None, "created", TS)]})
+    return f"{scratch}/data"
+
+
+def test_repeated_orders_change_no_table(spark, scratch, folder):
+    twice = f"{scratch}/twice"
+    for name, rows in {**read_extract(spark, folder), **read_warehouse(spark, folder)}.items():
         write_table(rows.unionByName(rows) if name == "craft_market_wide" else rows, twice, name)
-    once = warehouse.warehouse_load(spark, data, data, f"{scratch}/once", TS)
+    once = warehouse.warehouse_load(spark, folder, folder, f"{scratch}/once", TS)
     again = warehouse.warehouse_load(spark, twice, twice, f"{scratch}/again", TS)
     assert again.rejects == once.rejects
     for name, table in once.tables().items():
@@ -69,9 +79,9 @@ def test_repeated_orders_change_no_table(spark, data_root, scratch):
         assert same_rows(*[spark.read.parquet(f"{scratch}/{run}/{name}.parquet") for run in ("again", "once")])
 
 
-def test_load_meets_parent_tables_once(spark, data_root, scratch, monkeypatch):
+def test_load_meets_parent_tables_once(spark, scratch, folder, monkeypatch):
     made = []
     feeds_of = feeds.feeds
-    monkeypatch.setattr(feeds, "feeds", lambda extract: made.append(1) or feeds_of(extract))
-    warehouse.warehouse_load(spark, f"{data_root}/odd", f"{data_root}/odd", f"{scratch}/out", TS)
+    monkeypatch.setattr(feeds, "feeds", lambda tables: made.append(1) or feeds_of(tables))
+    warehouse.warehouse_load(spark, folder, folder, f"{scratch}/out", TS)
     assert len(made) == 1
