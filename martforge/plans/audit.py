@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.spread import few_rows
 from martforge.plans.warehouse import surrogate_lookup
 from martforge.schemas import DIMENSIONS, FACT_KEY, Dimension
 from martforge.sources.feeds import ORDER_TABLE, feeds
@@ -18,7 +19,8 @@ from martforge.sources.feeds import ORDER_TABLE, feeds
 
 def keyed_by_source(extract: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """Every feed's orders under the warehouse's ids, with the ``source`` they came from."""
-    parts = [surrogate_lookup(orders, dims["d_craftsman"], dims["d_product"], dims["d_customer"]).withColumn("source", F.lit(source))
+    few = few_rows(dims["d_craftsman"])
+    parts = [surrogate_lookup(orders, dims["d_craftsman"], dims["d_product"], dims["d_customer"], few).withColumn("source", F.lit(source))
              for source, orders in feeds(extract).items()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
