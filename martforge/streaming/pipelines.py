@@ -184,7 +184,7 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str, work_dir: str,
                 .parquet(seen_root).where(F.col("batch") <= batch_id).drop("batch"))
         written = spark.read.schema(WAREHOUSE_SCHEMAS["f_order"]).parquet(f"{seen_root}/batch={batch_id}")
         rows = customer_monthly_report(seen, dims["d_customer"], dims["d_product"], dims["d_craftsman"],
-                                       customers=written.select("customer_id").distinct())
+                                       customers=written.select("customer_id").distinct(), stored=mart.rows())
         rows = stage(rows, f"{work_dir}/recomputed", f"batch-{batch_id}")
         mart.prepare(batch_id, rows, written.agg(F.max("load_dttm")).first()[0])
         mart.finish(batch_id)
