@@ -130,3 +130,12 @@ def test_change_detection_matches_the_star_filter(spark, data_root, folder):
     want = brute.groupBy(*per_fact).agg(F.max("last_touched").alias("t"))
     assert same_rows(got, want)
     assert want.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_touched_customers_own_the_touched_facts(spark, data_root, folder):
+    w = read_warehouse(spark, f"{data_root}/{folder}")
+    star = [w[name] for name in ("f_order", "d_customer", "d_product", "d_craftsman")]
+    mark = datetime(2025, 6, 1)
+    want = incremental.touched_facts(*star, mark).groupBy("customer_id").agg(F.max("last_touched").alias("last_touched"))
+    assert want.count() > 0 and same_rows(incremental.touched_customers(*star, mark), want)

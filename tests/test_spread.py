@@ -41,3 +41,15 @@ def test_no_task_groups_more_than_its_share(spark, folder, job):
 def test_retention_deals_out_both_steps(spark, folder):
     plan = jobs.customer_cohort_retention(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f", {spread.tasks_for(read_table(spark, folder, 'f_order'))}), REPARTITION_BY_NUM") == 2
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_rows_are_selected_by_id_where_they_lie(spark, monkeypatch, few):
+    monkeypatch.setattr(spread, "FEW_PAIRS", few)
+    table = spark.createDataFrame([(i, str(i)) for i in (-65, -1, 0, 1, 63, 63, 64, 127, 5_000_000_000, None)], "id long, text string")
+    ids = spark.createDataFrame([(i,) for i in (-1, 0, 63, 63, 127, 128, 5_000_000_000, None)], "id long")
+    found = spread.select_ids(table, ids, "id", "left_semi")
+    assert sorted(r.id for r in found.collect()) == [-1, 0, 63, 63, 127, 5_000_000_000]
+    others = spread.select_ids(table, ids, "id", "left_anti")
+    assert sorted((r.id is not None, r.id) for r in others.where("id IS NOT NULL").collect()) == [(True, i) for i in (-65, 1, 64)]
+    assert others.where("id IS NULL").count() == 1

@@ -87,3 +87,24 @@ def test_rows_replace_by_id(spark):
     merged = upsert_rows(target, rows, ["key"], "id")
     assert sorted((r.id, r.key, r.value, r[ACTION]) for r in merged.collect()) == [
         (1, "a", 11, "update"), (2, None, 21, "update"), (5, "c", 30, "keep"), (6, "d", 1, "insert"), (7, "z", 2, "insert")]
+
+
+def test_report_deals_orders_out_by_customer_alone(spark, tables, no_small_tables):
+    star = [tables[name] for name in ("f_order", "d_customer", "d_product", "d_craftsman")]
+    stored = customer_monthly_report(*star).selectExpr("IF(report_period IS NULL, 11L, 12L) AS id", "*")
+    moved = shuffles(customer_monthly_report(*star, stored=stored.localCheckpoint()))
+    keys = [line.split("hashpartitioning(")[1].split(")")[0].split(", ")[:-1] for line in moved]
+    assert len(keys) == 5 and all(len(key) == 1 and "customer_id#" in key[0] for key in keys)
+
+
+def test_rows_of_a_month_meet_by_customer(spark, tables):
+    star = [tables[name] for name in ("f_order", "d_customer", "d_product", "d_craftsman")]
+    again = customer_monthly_report(*star, customers=spark.createDataFrame([(3,), (3,), (8,)], "customer_id long"))
+    assert sorted((r.customer_id, r.report_period or "", r.count_order, r.count_order_done) for r in again.collect()) == [
+        (3, "", 1, 1), (3, "2024-01", 1, 0)]
+
+
+def test_a_mart_stays_where_it_lies_when_rows_replace_others(spark, no_small_tables):
+    target = spark.createDataFrame([(1, "a", 10), (2, None, 20)], "id long, key string, value int")
+    rows = spark.createDataFrame([("a", 11, 1), ("d", 1, None)], "key string, value int, id long")
+    assert not any("hashpartitioning(id" in line for line in shuffles(upsert_rows(target, rows, ["key"], "id")))
